@@ -68,6 +68,13 @@ def catalog_page_cursors(spark: SparkSession, root: str) -> DataFrame:
     return X.catalog_page_cursors(load_staging(spark, root).payloads)
 
 
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the catalog each staging source covers."""
+    from gamepulse.operators.quality import source_coverage as coverage
+    s = load_staging(spark, root)
+    return coverage(catalog_ids(s.payloads), s.table("app_details"), s.table("app_reviews"), s.app_players)
+
+
 # ---------------------------------------------------------------- outcomes
 
 def fetch_outcomes(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN) -> DataFrame:

@@ -220,15 +220,19 @@ def parse_player_pages(payloads: DataFrame) -> DataFrame:
                     err.alias("error"), F.col("_r5").alias("_rows"))
 
 
-def player_rows(pages: DataFrame) -> DataFrame:
-    """Monthly rows of player pages, in page order: the staging columns."""
-    r = pages.select("appid", "fetched_on", F.posexplode("_rows").alias("_pos", "_c"))
+def player_rows(pages: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Monthly rows of player pages, in page order: the staging columns and ``_pos``.
+
+    ``keep`` names page columns to carry onto every row.
+    """
+    keep = list(keep)
+    r = pages.select(*keep, "appid", "fetched_on", F.posexplode("_rows").alias("_pos", "_c"))
 
     def cell(i: int) -> Column:
         return F.element_at(F.col("_c"), i)
 
     return r.select(
-        "appid", _label_month(cell(1), F.col("fetched_on")).alias("month"),
+        *keep, "appid", _label_month(cell(1), F.col("fetched_on")).alias("month"),
         clean_numeric(cell(2)).alias("avg_players"),
         clean_numeric(cell(3)).alias("gain"),
         clean_numeric(cell(4)).alias("percent_gain"),

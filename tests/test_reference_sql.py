@@ -1,0 +1,47 @@
+"""Every report and check with reference SQL answers the same as that SQL."""
+
+import pytest
+
+from gamepulse.operators.reference_sql import all_sql
+from gamepulse.plans import checks, reports
+
+from conftest import duck
+from helpers import rows_equal
+
+SQL = all_sql()
+ORDERED = {"top_average_players", "monthly_platform_totals", "retention_by_month"}
+
+
+def job(name):
+    for module in (reports, checks):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, sf001, odd, folder, name):
+    root = sf001 if folder == "sf0.01" else odd
+    df = job(name)(spark, root)
+    got = df.collect()
+    con = duck(root)
+    cur = con.execute(SQL[name])
+    want = cur.fetchall()
+    assert df.columns == [d[0] for d in cur.description]
+    ok, why = rows_equal(got, want)
+    assert ok, why
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_report_order(spark, sf001, name):
+    rows = job(name)(spark, sf001).collect()
+    if name == "top_average_players":
+        vals = [r["avg"] for r in rows]
+        nulls = [v for v in vals if v is None]
+        assert vals[:len(nulls)] == nulls
+        rest = vals[len(nulls):]
+        assert rest == sorted(rest, reverse=True)
+    else:
+        keys = [r[0] for r in rows]
+        assert keys == sorted(keys)

@@ -142,6 +142,8 @@ def create_layers(spark: SparkSession, ws: Workspace, staging_root: str, snapsho
                           ("tag_links", "tag_links")):
             spark.sql(f"DROP TABLE IF EXISTS core.{name}")
             spark.sql(f"CREATE TABLE core.{name} USING parquet LOCATION '{snapshot}/{sub}'")
+        # The fact folder is partitioned by year; register its partitions.
+        spark.sql("MSCK REPAIR TABLE core.player_metrics")
 
 
 # ---------------------------------------------------------------- jobs

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions.columns import cents_to_dollars, month_start, parse_release_date
 from gamepulse.schemas import DETAIL_COLUMNS, METRIC_COLUMNS
-from gamepulse.session import bounded_broadcast
 
 
 def keep_last(df: DataFrame, keys: list[str], order: str, columns: list[str] | None = None) -> DataFrame:
@@ -101,7 +100,7 @@ def core_tag_dimensions(genres: DataFrame, categories: DataFrame) -> DataFrame:
 def tag_links(bridge: DataFrame, id_col: str, kind: str, app_details: DataFrame,
               dim: DataFrame) -> DataFrame:
     """Distinct (kind, appid, tag_id) links whose app and tag both exist."""
-    ids = bounded_broadcast(dim.select(F.col(id_col).alias("tag_id")).distinct())
+    ids = dim.select(F.col(id_col).alias("tag_id")).distinct()
     links = bridge.select("appid", F.col(id_col).alias("tag_id")).distinct()
     links = links.join(ids, "tag_id", "left_semi")
     links = drop_orphans(links, app_details)
@@ -132,10 +131,11 @@ class Core:
     def tags(self, kind: str) -> DataFrame:
         """(appid, tag_id, description) for one kind of tag.
 
-        The dimension is small and fixed, so it is broadcast after a size
-        check; the links grow with the catalog and stay distributed.
+        The dimension is small and fixed; the planner broadcasts it when
+        its size statistics allow (and shuffles otherwise). The links grow
+        with the catalog and stay distributed.
         """
-        dim = bounded_broadcast(self.dims.filter(F.col("kind") == kind).select("tag_id", "description"))
+        dim = self.dims.filter(F.col("kind") == kind).select("tag_id", "description")
         return (self.links.filter(F.col("kind") == kind).select("appid", "tag_id")
                 .join(dim, "tag_id").select("appid", "tag_id", "description"))
 

@@ -7,9 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are broadcast to the join; larger
-# ones are left to the planner (sort-merge join, or an adaptive broadcast
-# when runtime statistics show the side is small).
+# Sides at or below this many rows may be broadcast by ``bounded_broadcast``.
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -35,9 +33,12 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out large; a large side is returned unchanged and
-    joined by shuffle.
+    The check runs a job that reads at most ``max_rows + 1`` rows; a larger
+    side is returned unchanged and joined by shuffle. Use it where a side
+    is small by construction but the planner cannot know; plain dimension
+    joins are left to the planner, whose size statistics
+    (``spark.sql.autoBroadcastJoinThreshold``, and the runtime sizes of
+    adaptive execution) choose a broadcast only for a small side.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

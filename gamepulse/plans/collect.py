@@ -119,8 +119,13 @@ def ledger_of(ws: Workspace, base_ledger: DataFrame, run_month: str, kind: str)
 # ---------------------------------------------------------------- ingest
 
 def _chosen(payloads: DataFrame, kind: str, run_month: str) -> tuple[DataFrame, DataFrame]:
-    """(parsed answers of the run, chosen ok answers) for one kind."""
-    parsed = X.parse_answers(payloads.filter(F.col("run_month") == run_month), kind)
+    """(parsed answers of the run, chosen ok answers) for one kind.
+
+    The parsed answers are persisted: rows, rejects and ledger are all cut
+    from them, and parsing (HTML pages in particular) then runs once.
+    Callers unpersist when the run's outputs are written.
+    """
+    parsed = X.parse_answers(payloads.filter(F.col("run_month") == run_month), kind).persist()
     return parsed, X.choose_answers(parsed)
 
 
@@ -149,6 +154,7 @@ def ingest_details(ws: Workspace, staging, run_month: str) -> DataFrame:
     ws.write_run("tag_links", X.build_tag_links(tags), run_month)
     ws.write_rejects("details", _rejects(parsed), run_month)
     mark_finished(ws, staging.fetch_ledger, parsed.select(*X.OUTCOME_COLUMNS), run_month, "details")
+    parsed.unpersist()
     return ws.read_run("app_details", APP_DETAILS, run_month).drop("run_month")
 
 
@@ -158,6 +164,7 @@ def ingest_reviews(ws: Workspace, staging, run_month: str) -> DataFrame:
     ws.write_run("app_reviews", chosen.select(*X.REVIEW_FIELDS), run_month)
     ws.write_rejects("reviews", _rejects(parsed), run_month)
     mark_finished(ws, staging.fetch_ledger, parsed.select(*X.OUTCOME_COLUMNS), run_month, "reviews")
+    parsed.unpersist()
     return ws.read_run("app_reviews", APP_REVIEWS, run_month).drop("run_month")
 
 
@@ -168,6 +175,7 @@ def ingest_players(ws: Workspace, staging, run_month: str) -> DataFrame:
     ws.write_run("app_players", rows, run_month)
     ws.write_rejects("players", _rejects(parsed), run_month)
     mark_finished(ws, staging.fetch_ledger, parsed.select(*X.OUTCOME_COLUMNS), run_month, "players")
+    parsed.unpersist()
     schema = APP_PLAYERS.__class__([f for f in APP_PLAYERS.fields if f.name != "load_seq"])
     return ws.read_run("app_players", schema, run_month).drop("run_month")
 

@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     smallest = rows.where("root is not null").groupBy("root").agg(F.min(key).alias("component_id"))
     return (rows.join(smallest, "root", "left")
             .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

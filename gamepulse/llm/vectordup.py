@@ -131,7 +131,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     return (small.join(nodes, "node", "left").join(smallest, "root", "left")
             .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "key").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -189,7 +189,7 @@ _MONTH_LABEL = r"^(?i:(" + "|".join(MONTH_NAMES) + r"))\s+(\d{4})\z"
 def _label_month(label: Column, fetched_on: Column) -> Column:
     """'YYYY-MM' for a month label; null when the label is not readable."""
     year = F.regexp_extract(label, _MONTH_LABEL, 2)
-    named = F.when(label.rlike(_MONTH_LABEL) & (year.cast("int") > 0),
+    named = F.when(label.rlike(_MONTH_LABEL) & (year.try_cast("int") > 0),
                    F.concat(year, F.lit("-"),
                             F.lpad(month_number(F.regexp_extract(label, _MONTH_LABEL, 1))
                                    .cast("string"), 2, "0")))
@@ -206,7 +206,7 @@ def parse_player_pages(payloads: DataFrame) -> DataFrame:
     """
     read = table_reader()
     p = payloads.filter(F.col("kind") == "players")
-    p = p.withColumn("_t", F.when(F.col("http_status") == 200, read(F.col("body"))))
+    p = p.withColumn("_t", read(F.when(F.col("http_status") == 200, F.col("body"))))
     rows = F.filter(F.col("_t.rows"), lambda r: F.size(r) >= 5)
     p = p.withColumn("_r5", rows)
     bad_label = F.exists("_r5", lambda r: _label_month(F.element_at(r, 1), F.col("fetched_on")).isNull())
@@ -221,7 +221,7 @@ def parse_player_pages(payloads: DataFrame) -> DataFrame:
 
 
 def player_rows(pages: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Monthly rows of player pages, in page order: the staging columns and ``_pos``.
+    """One staging row for each month of a player page; the last one listed counts, nulls included.
 
     ``keep`` names page columns to carry onto every row.
     """
@@ -231,13 +231,15 @@ def player_rows(pages: DataFrame, keep: list[str] = ()) -> DataFrame:
     def cell(i: int) -> Column:
         return F.element_at(F.col("_c"), i)
 
-    return r.select(
+    rows = r.select(
         *keep, "appid", _label_month(cell(1), F.col("fetched_on")).alias("month"),
         clean_numeric(cell(2)).alias("avg_players"),
         clean_numeric(cell(3)).alias("gain"),
         clean_numeric(cell(4)).alias("percent_gain"),
         clean_numeric(cell(5)).try_cast("int").alias("peak_players"),
         "_pos")
+    return rows.groupBy(*keep, "appid", "month").agg(
+        *[F.max_by(c, "_pos").alias(c) for c in ("avg_players", "gain", "percent_gain", "peak_players")])
 
 
 # ---------------------------------------------------------------- outcomes

@@ -9,18 +9,20 @@ An ingest run, per collector kind:
 
 1. classify every answer of the run (ok / no_data / failed);
 2. per app choose the usable answer with the greatest fetch_seq;
-3. replace the run's partition of the staging output with the rows of the
-   ok choices, and of the reject output with the failed answers;
-4. only then append the newly finished ids to the ledger.
+3. write the rows of the ok choices, the failed answers and all outcomes as
+   the run's new outputs (``write_answers``);
+4. only then append the newly finished ids to the ledger (``mark_written``).
 
 A stop anywhere before step 4 leaves the ledger unchanged, and step 3
-replaces whole partitions, so running again gives the same outputs.
+replaces whole outputs, so running again gives the same rows. Jobs that load
+the rows into core tables mark the ledger after the snapshot is published.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gamepulse.operators import extract as X
 from gamepulse.operators import incremental as I
@@ -97,17 +99,17 @@ def pending_ids(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN,
 
 def advance_ledger(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN,
                    kind: str = DEFAULT_KIND, ws: Workspace | None = None) -> DataFrame:
-    """Mark the run's finished ids in the ledger and return the ledger of (run, kind)."""
+    """Write the run's rows of one kind, mark its finished ids, and return that ledger."""
     ws = ws or workspace(spark, "advance_ledger")
     s = load_staging(spark, root)
-    outcomes = X.classify_outcomes(s.payloads.filter(F.col("run_month") == run_month))
-    mark_finished(ws, s.fetch_ledger, outcomes, run_month, kind)
+    write_run_answers(ws, s, run_month, kind)
+    mark_written(ws, s.fetch_ledger, run_month, kind)
     return ledger_of(ws, s.fetch_ledger, run_month, kind)
 
 
-def mark_finished(ws: Workspace, base_ledger: DataFrame, outcomes: DataFrame, run_month: str,
-                  kind: str) -> None:
-    """Append the run's newly finished ids of ``kind`` to the workspace ledger."""
+def mark_written(ws: Workspace, base_ledger: DataFrame, run_month: str, kind: str) -> None:
+    """Append the ids whose answers were written and usable to the workspace ledger."""
+    outcomes = ws.read_run(f"outcomes_{kind}", OUTCOMES, run_month)
     ws.append_ledger(I.ledger_additions(ws.ledger(base_ledger), outcomes, run_month, kind))
 
 
@@ -118,25 +120,15 @@ def ledger_of(ws: Workspace, base_ledger: DataFrame, run_month: str, kind: str)
 
 # ---------------------------------------------------------------- ingest
 
-def _chosen(payloads: DataFrame, kind: str, run_month: str) -> tuple[DataFrame, DataFrame]:
-    """(parsed answers of the run, chosen ok answers) for one kind.
+OUTCOMES = T.StructType([T.StructField("run_month", T.StringType()), T.StructField("kind", T.StringType()),
+                         T.StructField("appid", T.LongType()), T.StructField("fetch_seq", T.LongType()),
+                         T.StructField("status", T.StringType()), T.StructField("error", T.StringType())])
+RUN_OUTPUTS = {"details": ("app_details", APP_DETAILS), "reviews": ("app_reviews", APP_REVIEWS),
+               "players": ("app_players", T.StructType([f for f in APP_PLAYERS.fields if f.name != "load_seq"]))}
 
-    The parsed answers are persisted: rows, rejects and ledger are all cut
-    from them, and parsing (HTML pages in particular) then runs once.
-    Callers unpersist when the run's outputs are written.
-    """
-    parsed = X.parse_answers(payloads.filter(F.col("run_month") == run_month), kind).persist()
-    return parsed, X.choose_answers(parsed)
-
-
-def _rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("status") == "failed").select("appid", "fetch_seq", "error")
 
-
-def details_rows(payloads: DataFrame, run_month: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(parsed answers, staging details rows, qualifying tags) of one run."""
-    parsed, chosen = _chosen(payloads, "details", run_month)
-    return parsed, chosen.select(*X.DETAIL_FIELDS), X.extract_tags(chosen)
+def run_answers(payloads: DataFrame, run_month: str, kind: str) -> DataFrame:
+    return X.parse_answers(payloads.filter(F.col("run_month") == run_month), kind)
 
 
 def known_tag_ids(genres: DataFrame, categories: DataFrame) -> DataFrame:
@@ -145,108 +137,97 @@ def known_tag_ids(genres: DataFrame, categories: DataFrame) -> DataFrame:
                                            F.col("category_id").alias("tag_id"))))
 
 
-def ingest_details(ws: Workspace, staging, run_month: str) -> DataFrame:
-    """Write one run's details, new tag ids, links and rejects; then mark the ledger."""
-    parsed, rows, tags = details_rows(staging.payloads, run_month)
-    ws.write_run("app_details", rows, run_month)
-    ws.write_run("tag_dimensions", X.build_tag_dimension(
-        tags, known_tag_ids(staging.genres, staging.categories)), run_month)
-    ws.write_run("tag_links", X.build_tag_links(tags), run_month)
-    ws.write_rejects("details", _rejects(parsed), run_month)
-    mark_finished(ws, staging.fetch_ledger, parsed.select(*X.OUTCOME_COLUMNS), run_month, "details")
-    parsed.unpersist()
-    return ws.read_run("app_details", APP_DETAILS, run_month).drop("run_month")
-
-
-def ingest_reviews(ws: Workspace, staging, run_month: str) -> DataFrame:
-    """Write one run's review summaries and rejects; then mark the ledger."""
-    parsed, chosen = _chosen(staging.payloads, "reviews", run_month)
-    ws.write_run("app_reviews", chosen.select(*X.REVIEW_FIELDS), run_month)
-    ws.write_rejects("reviews", _rejects(parsed), run_month)
-    mark_finished(ws, staging.fetch_ledger, parsed.select(*X.OUTCOME_COLUMNS), run_month, "reviews")
+def write_answers(ws: Workspace, staging, parsed: DataFrame, run_month: str, kind: str, replaces: bool = True) -> None:
+    """Write the rows, rejects and outcomes of parsed answers; the ledger stays as it is."""
+    chosen = X.choose_answers(parsed)
+    if kind == "details":
+        ws.write_run("app_details", chosen.select(*X.DETAIL_FIELDS), run_month, replaces)
+        tags, known = X.extract_tags(chosen), known_tag_ids(staging.genres, staging.categories)
+        if not replaces:
+            known = known.unionByName(ws.read_run("tag_dimensions", TAG_DIMENSION, run_month).select("kind", "tag_id"))
+        ws.write_run("tag_dimensions", X.build_tag_dimension(tags, known), run_month, replaces)
+        ws.write_run("tag_links", X.build_tag_links(tags), run_month, replaces)
+    elif kind == "reviews":
+        ws.write_run("app_reviews", chosen.select(*X.REVIEW_FIELDS), run_month, replaces)
+    else:
+        ws.write_run("app_players", X.player_rows(chosen).select(*X.PLAYER_FIELDS), run_month, replaces)
+    ws.write_run(f"rejects_{kind}", parsed.filter(F.col("status") == "failed").select("appid", "fetch_seq", "error"), run_month, replaces)
+    ws.write_run(f"outcomes_{kind}", parsed.select(*X.OUTCOME_COLUMNS), run_month, replaces)
+
+
+def write_run_answers(ws: Workspace, staging, run_month: str, kind: str) -> DataFrame:
+    """Write all outputs of one run and kind, parsing each answer once; return the staging rows."""
+    parsed = run_answers(staging.payloads, run_month, kind).persist()
+    write_answers(ws, staging, parsed, run_month, kind)
     parsed.unpersist()
-    return ws.read_run("app_reviews", APP_REVIEWS, run_month).drop("run_month")
+    return ws.read_run(*RUN_OUTPUTS[kind], run_month)
 
 
-def ingest_players(ws: Workspace, staging, run_month: str) -> DataFrame:
-    """Write one run's monthly player rows and rejects; then mark the ledger."""
-    parsed, chosen = _chosen(staging.payloads, "players", run_month)
-    rows = X.player_rows(chosen).select(*X.PLAYER_FIELDS)
-    ws.write_run("app_players", rows, run_month)
-    ws.write_rejects("players", _rejects(parsed), run_month)
-    mark_finished(ws, staging.fetch_ledger, parsed.select(*X.OUTCOME_COLUMNS), run_month, "players")
-    parsed.unpersist()
-    schema = APP_PLAYERS.__class__([f for f in APP_PLAYERS.fields if f.name != "load_seq"])
-    return ws.read_run("app_players", schema, run_month).drop("run_month")
+def ingest(ws: Workspace, staging, run_month: str, kind: str) -> DataFrame:
+    """Write one run's rows of one kind, then mark the ledger."""
+    rows = write_run_answers(ws, staging, run_month, kind)
+    mark_written(ws, staging.fetch_ledger, run_month, kind)
+    return rows
 
 
 def details_ingest(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN,
                    ws: Workspace | None = None) -> DataFrame:
     """Parse one run's details answers into staging rows (see module doc)."""
-    return ingest_details(ws or workspace(spark, "details_ingest"), load_staging(spark, root), run_month)
+    return ingest(ws or workspace(spark, "details_ingest"), load_staging(spark, root), run_month, "details")
 
 
 def reviews_ingest(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN,
                    ws: Workspace | None = None) -> DataFrame:
     """Parse one run's review answers into one summary row per app."""
-    return ingest_reviews(ws or workspace(spark, "reviews_ingest"), load_staging(spark, root), run_month)
+    return ingest(ws or workspace(spark, "reviews_ingest"), load_staging(spark, root), run_month, "reviews")
 
 
 def players_ingest(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN,
                    ws: Workspace | None = None) -> DataFrame:
     """Parse one run's player pages into monthly rows, page by page."""
-    return ingest_players(ws or workspace(spark, "players_ingest"), load_staging(spark, root), run_month)
+    return ingest(ws or workspace(spark, "players_ingest"), load_staging(spark, root), run_month, "players")
 
 
 def tag_dimensions_from_payloads(spark: SparkSession, root: str,
                                  run_month: str = DEFAULT_RUN) -> DataFrame:
     """New genre and category rows of one run's details answers."""
     s = load_staging(spark, root)
-    _, _, tags = details_rows(s.payloads, run_month)
+    tags = X.extract_tags(X.choose_answers(run_answers(s.payloads, run_month, "details")))
     return X.build_tag_dimension(tags, known_tag_ids(s.genres, s.categories)).select(
         *[f.name for f in TAG_DIMENSION.fields])
 
 
 def tag_links_from_payloads(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN) -> DataFrame:
     """One link per qualifying tag occurrence of one run's details answers."""
-    _, _, tags = details_rows(load_staging(spark, root).payloads, run_month)
+    tags = X.extract_tags(X.choose_answers(run_answers(load_staging(spark, root).payloads, run_month, "details")))
     return X.build_tag_links(tags).select(*[f.name for f in TAG_LINK.fields])
 
 
 # ---------------------------------------------------------------- resume
 
-MAX_PASSES = 100
-
-
 def resume_collection_run(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN,
                           ws: Workspace | None = None) -> DataFrame:
     """Resume a run pass after pass until a pass marks no id; report each id's state.
 
-    Each pass takes the answers of still-pending ids, writes their rows
-    (``<workspace>/resume/<kind>``, one partition per pass) and then marks
-    ids with a usable answer done. The loop stops at the first pass that
-    marks nothing new.
+    Each pass takes the landed answers of still-pending ids, adds their staging
+    rows to the run's, and then marks the ids with a usable answer. Answers are
+    parsed once for a kind. Stopped and resumed, with or without new answers
+    landed in between, a run keeps the rows of every id it has marked.
     """
     ws = ws or workspace(spark, "resume_collection_run")
     s = load_staging(spark, root)
     work = catalog_ids(s.payloads).select("appid")
-    run = s.payloads.filter(F.col("run_month") == run_month)
     states = []
     for kind in KINDS:
-        parsed = X.parse_answers(run, kind)
-        for n in range(MAX_PASSES):
+        parsed = run_answers(s.payloads, run_month, kind).persist()
+        while True:
             pending = I.pending_ids(work, ws.ledger(s.fetch_ledger), run_month, kind)
             answered = parsed.join(pending, "appid", "left_semi")
-            chosen = X.choose_answers(answered)
-            rows = chosen.select("appid", "fetch_seq", "status")
-            (rows.withColumn("pass", F.lit(n)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("pass")
-             .parquet(ws.path("resume", kind)))
-            additions = I.ledger_additions(ws.ledger(s.fetch_ledger),
-                                           answered.select(*X.OUTCOME_COLUMNS), run_month, kind)
-            if additions.isEmpty():
+            if answered.where(F.col("status") != "failed").isEmpty():
                 break
-            ws.append_ledger(additions)
+            write_answers(ws, s, answered, run_month, kind, replaces=False)
+            mark_written(ws, s.fetch_ledger, run_month, kind)
+        parsed.unpersist()
         done = I.ledger_ids(ws.ledger(s.fetch_ledger), run_month, kind).withColumn("_done", F.lit(True))
         states.append(work.join(done, "appid", "left").select(
             F.lit(kind).alias("kind"), "appid",

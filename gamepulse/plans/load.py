@@ -1,24 +1,26 @@
 """Loading staging into a validated core snapshot, and changing snapshots.
 
-A load writes all six core tables into a new snapshot folder, reads them
-back, checks every primary and foreign key on the written data, and only
-then publishes the snapshot (an append to the workspace's publish log).
-A failed check leaves the previous snapshot current and readable. Deletes
-and upserts work the same way: they never change a snapshot in place.
+A load writes each of the six core tables to a new folder, reads them back,
+checks every primary and foreign key on the written data, and only then
+publishes the folders as a snapshot. A failed check leaves the previous
+snapshot current and readable. Deletes and upserts start from the current
+snapshot, write only the tables they change and carry the others over.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gamepulse.operators import analytics as A
 from gamepulse.operators import quality as Q
 from gamepulse.operators.core import Core, core_from_staging
-from gamepulse.schemas import (APP_COMBINED_DETAILS, CORE_TABLES, DETAIL_COLUMNS, PLAYER_METRICS,
-                               PRIMARY_KEYS, TAG_DIMENSION, TAG_LINK)
+from gamepulse.schemas import (APP_COMBINED_DETAILS, CORE_TABLES, PLAYER_METRICS,
+                               PRIMARY_KEYS, TAG_DIMENSION, TAG_KINDS, TAG_LINK)
 from gamepulse.session import new_work_dir
 from gamepulse.sources.files import write_clustered
 from gamepulse.sources.staging import STAGING, load_staging, table_path
@@ -46,27 +48,38 @@ def write_facts(metrics: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("year").parquet(path))
 
 
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
+def read_facts(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Stored facts, of the months from ``first`` to ``last`` if given; other years' folders aren't read."""
     schema = T.StructType(PLAYER_METRICS.fields + [T.StructField("year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in PLAYER_METRICS.fields])
+    facts = spark.read.schema(schema).parquet(path)
+    if first is not None:
+        facts = facts.where((F.col("year") >= first.year) & (F.col("month") >= first))
+    if last is not None:
+        facts = facts.where((F.col("year") <= last.year) & (F.col("month") <= last))
+    return facts.select(*[f.name for f in PLAYER_METRICS.fields])
 
 
-def write_core(core: Core, path: str) -> None:
-    """Write the four core frames as one snapshot folder."""
-    write_clustered(core.details.select(*DETAIL_COLUMNS), f"{path}/app_combined_details", ["appid"])
-    core.dims.select("kind", "tag_id", "description").write.mode("overwrite").parquet(f"{path}/tag_dimensions")
-    write_clustered(core.links.select("kind", "appid", "tag_id"), f"{path}/tag_links", ["appid", "kind", "tag_id"])
-    write_facts(core.metrics, f"{path}/player_metrics")
+def write_table(core: Core, name: str, path: str) -> None:
+    """Write one core table, clustered by its key."""
+    if name == "player_metrics":
+        write_facts(core.metrics, path)
+    else:
+        write_clustered(core.table(name), path, list(PRIMARY_KEYS[name]))
 
 
-def read_core(spark: SparkSession, path: str) -> Core:
-    """The core model stored in a snapshot folder."""
-    return Core(
-        details=spark.read.schema(APP_COMBINED_DETAILS).parquet(f"{path}/app_combined_details"),
-        metrics=read_facts(spark, f"{path}/player_metrics"),
-        dims=spark.read.schema(TAG_DIMENSION).parquet(f"{path}/tag_dimensions"),
-        links=spark.read.schema(TAG_LINK).parquet(f"{path}/tag_links"),
-    )
+def read_core(spark: SparkSession, tables: dict[str, str]) -> Core:
+    """The core model stored in a snapshot's folders."""
+    def tagged(name: str, kind: str, column: str, schema: T.StructType) -> DataFrame:
+        stored = T.StructType([T.StructField(column, f.dataType) if f.name == "tag_id" else f
+                               for f in schema.fields if f.name != "kind"])
+        return (spark.read.schema(stored).parquet(tables[name]).withColumnRenamed(column, "tag_id")
+                .withColumn("kind", F.lit(kind)).select(*schema.fieldNames()))
+
+    dims = [tagged(dim, kind, column, TAG_DIMENSION) for kind, (dim, _, column) in TAG_KINDS.items()]
+    links = [tagged(link, kind, column, TAG_LINK) for kind, (_, link, column) in TAG_KINDS.items()]
+    return Core(details=spark.read.schema(APP_COMBINED_DETAILS).parquet(tables["app_combined_details"]),
+                metrics=read_facts(spark, tables["player_metrics"]),
+                dims=dims[0].unionByName(dims[1]), links=links[0].unionByName(links[1]))
 
 
 # ---------------------------------------------------------------- checks
@@ -80,37 +93,69 @@ FOREIGN_KEYS = [
 ]
 
 
-def core_checks(core: Core) -> tuple[DataFrame, DataFrame]:
-    """(key check, foreign-key check) frames of a core model."""
-    keys = Q.primary_key_check({t: (core.table(t), list(PRIMARY_KEYS[t])) for t in CORE_TABLES})
-    fks = Q.foreign_key_check([(n, core.table(c), ck, core.table(p), pk)
-                               for n, c, ck, p, pk in FOREIGN_KEYS])
-    return keys, fks
+def core_checks(core: Core, changed=CORE_TABLES) -> tuple[DataFrame, list[DataFrame]]:
+    """Key check of the changed tables, and the foreign keys that touch one of them."""
+    keys = Q.primary_key_check({t: (core.table(t), list(PRIMARY_KEYS[t])) for t in CORE_TABLES if t in changed})
+    touched = [(n, core.table(c), ck, core.table(p), pk) for n, c, ck, p, pk in FOREIGN_KEYS if c in changed or p in changed]
+    return keys, [Q.foreign_key_check(touched)] if touched else []
 
 
-def validate(core: Core) -> list[str]:
+def validate(core: Core, changed=CORE_TABLES) -> list[str]:
     """Problems of a core model; empty when every key holds.
 
     The check results have one row per table or constraint, so collecting
     them is bounded.
     """
-    keys, fks = core_checks(core)
+    keys, foreign = core_checks(core, changed)
     problems = [f"{r.table_name}: {r.null_keys} null keys, {r.duplicate_keys} duplicate keys"
                 for r in keys.collect() if not r.ok]
-    problems += [f"{r.constraint_name}: {r.violations} violations" for r in fks.collect() if r.violations]
-    return problems
+    return problems + [f"{r.constraint_name}: {r.violations} violations" for f in foreign for r in f.collect() if r.violations]
+
+
+def current_core(ws: Workspace, staging) -> Core:
+    """The current snapshot's tables; before the first one, what staging would load."""
+    tables = ws.current_snapshot()
+    return read_core(ws.spark, tables) if tables else core_from_staging(staging)
+
 
+def commit_snapshot(ws: Workspace, core: Core, changed=CORE_TABLES) -> Core:
+    """Write the changed tables, check keys, and publish them with the unchanged ones; return the stored core.
 
-def commit_snapshot(ws: Workspace, core: Core) -> tuple[str, Core]:
-    """Write ``core`` as a new snapshot, validate it, publish it; return (path, stored core)."""
-    path = ws.new_snapshot()
-    write_core(core, path)
-    stored = read_core(ws.spark, path)
-    problems = validate(stored)
+    The first snapshot of a workspace writes all tables. Published views and core tables of the
+    session's catalog follow the new snapshot.
+    """
+    tables = ws.current_snapshot() or {}
+    changed = [t for t in CORE_TABLES if t in changed or t not in tables]
+    for name in changed:
+        tables[name] = ws.new_table(name)
+        write_table(core, name, tables[name])
+    stored = read_core(ws.spark, tables)
+    problems = validate(stored, changed)
     if problems:
         raise CoreValidationError("snapshot not published: " + "; ".join(problems))
-    ws.publish(path)
-    return path, stored
+    ws.publish(tables)
+    if ws.spark.catalog.databaseExists("core"):
+        register_core_tables(ws.spark, tables)
+    if ws.spark.catalog.tableExists(VIEWS[-1]):
+        register_views(stored)
+    return stored
+
+
+# ---------------------------------------------------------------- views
+
+# The published views; each is the analytics function of the same name.
+VIEWS = ("game_metrics", "game_lifecycle", "game_profile", "genre_profile", "category_profile",
+         "pricing_profile", "lifecycle", "lifecycle_with_genre", "lifecycle_36m",
+         "genre_lifecycle_curve", "overall_lifecycle_curve", "lifecycle_chart",
+         "lifecycle_with_price", "lifecycle_price_36m", "price_lifecycle_curve",
+         "lifecycle_price_chart", "lifecycle_with_model", "lifecycle_model_36m",
+         "model_lifecycle_curve", "lifecycle_model_chart", "scatter_review_peak")
+
+
+def register_views(core: Core) -> None:
+    """Register every view over ``core`` as a temporary view of the session; each is a lazy plan."""
+    for name in VIEWS:
+        getattr(A, name)(core).createOrReplaceTempView(name)
 
 
 def table_counts(core: Core, names=CORE_TABLES) -> DataFrame:
@@ -122,42 +167,34 @@ def table_counts(core: Core, names=CORE_TABLES) -> DataFrame:
 LAYERS = ("staging", "core", "analytics")
 
 
-def create_layers(spark: SparkSession, ws: Workspace, staging_root: str, snapshot: str | None = None) -> None:
-    """Create the staging, core and analytics databases and their tables.
-
-    Staging tables are external tables over the landed files; core tables
-    point at a snapshot's folders. Dropping and re-creating an external
-    table only changes the catalog entry, never the data.
-    """
+def create_layers(spark: SparkSession, ws: Workspace, staging_root: str | None = None) -> None:
+    """Create the staging, core and analytics databases, and external tables over the landed files."""
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{ws.path('layers', layer)}'")
-    for table in STAGING:
-        if table in ("payloads", "fetch_ledger"):
-            continue
-        spark.sql(f"DROP TABLE IF EXISTS staging.{table}")
-        spark.sql(f"CREATE TABLE staging.{table} USING parquet LOCATION '{table_path(staging_root, table)}'")
-    if snapshot:
-        for name, sub in (("app_combined_details", "app_combined_details"),
-                          ("player_metrics", "player_metrics"), ("tag_dimensions", "tag_dimensions"),
-                          ("tag_links", "tag_links")):
-            spark.sql(f"DROP TABLE IF EXISTS core.{name}")
-            spark.sql(f"CREATE TABLE core.{name} USING parquet LOCATION '{snapshot}/{sub}'")
-        # The fact folder is partitioned by year; register its partitions.
-        spark.sql("MSCK REPAIR TABLE core.player_metrics")
+    for table in STAGING if staging_root else ():
+        if table not in ("payloads", "fetch_ledger"):
+            spark.sql(f"DROP TABLE IF EXISTS staging.{table}")
+            spark.sql(f"CREATE TABLE staging.{table} USING parquet LOCATION '{table_path(staging_root, table)}'")
+
+
+def register_core_tables(spark: SparkSession, tables: dict[str, str]) -> None:
+    """Point the core layer's tables at a snapshot's folders; only catalog entries change."""
+    for name, folder in tables.items():
+        spark.sql(f"DROP TABLE IF EXISTS core.{name}")
+        spark.sql(f"CREATE TABLE core.{name} USING parquet LOCATION '{folder}'")
+    spark.sql("MSCK REPAIR TABLE core.player_metrics")  # finds the folders of the years
 
 
 # ---------------------------------------------------------------- jobs
 
 @dataclass
 class LoadResult:
-    snapshot: str
     core: Core
     counts: DataFrame
 
 
 def load_core(ws: Workspace, staging, staging_root: str | None = None) -> LoadResult:
     """Staging checks, then a validated, published core snapshot."""
-    spark = ws.spark
     details_raw = staging.app_details
     checks = {
         "staging_row_counts": Q.row_counts({t: staging.table(t) for t in Q.STAGING_COUNTED})
@@ -166,13 +203,13 @@ def load_core(ws: Workspace, staging, staging_root: str | None = None) -> LoadRe
         "duplicate_player_keys": Q.duplicate_player_keys(staging.app_players),
         "orphan_player_apps": Q.orphan_player_apps(staging.app_players, details_raw),
     }
+    folder = ws.new_table("staging_checks")
     for name, df in checks.items():
         if df is not None:
-            df.write.mode("overwrite").parquet(ws.path("checks", "staging", name))
-    path, stored = commit_snapshot(ws, core_from_staging(staging))
-    if staging_root:
-        create_layers(spark, ws, staging_root, path)
-    return LoadResult(path, stored, table_counts(stored))
+            df.write.mode("append").parquet(f"{folder}/{name}")
+    create_layers(ws.spark, ws, staging_root)
+    stored = commit_snapshot(ws, core_from_staging(staging))
+    return LoadResult(stored, table_counts(stored))
 
 
 def core_load(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
@@ -210,17 +247,17 @@ CASCADE_TABLES = ("app_combined_details", "player_metrics", "app_genre", "app_ca
 
 def delete_apps_cascade(spark: SparkSession, root: str, appids: list[int] | None = None,
                         ws: Workspace | None = None) -> DataFrame:
-    """Delete apps with their facts and links as one new snapshot; counts before and after.
+    """Delete apps with their facts and links from the current snapshot; counts before and after.
 
     Without ``appids`` the apps whose last details row has type 'demo' are
     deleted.
     """
     ws = ws or workspace(spark, "delete_apps_cascade")
     staging = load_staging(spark, root)
-    before_path, before = commit_snapshot(ws, core_from_staging(staging))
+    before = current_core(ws, staging)
     ids = (spark.createDataFrame([(int(a),) for a in appids], "appid bigint") if appids is not None
            else _demo_apps(staging))
-    _, after = commit_snapshot(ws, delete_apps(before, ids))
+    after = commit_snapshot(ws, delete_apps(before, ids), CASCADE_TABLES)
     b = table_counts(before, CASCADE_TABLES).withColumnRenamed("n_rows", "n_before")
     a = table_counts(after, CASCADE_TABLES).withColumnRenamed("n_rows", "n_after")
     return b.join(a, "table_name").select("table_name", "n_before", "n_after")
@@ -231,7 +268,7 @@ def delete_tags_restrict(spark: SparkSession, root: str, kind: str = "genre",
     """Delete tags only if no app links to any of them; otherwise change nothing."""
     ws = ws or workspace(spark, "delete_tags_restrict")
     tag_ids = [102, 108] if tag_ids is None else tag_ids
-    _, core = commit_snapshot(ws, core_from_staging(load_staging(spark, root)))
+    core = current_core(ws, load_staging(spark, root))
     req = spark.createDataFrame([(int(t),) for t in tag_ids], "tag_id bigint").distinct()
     links = core.links.filter(F.col("kind") == kind)
     linked = (links.join(req, "tag_id", "left_semi").groupBy("tag_id")
@@ -241,5 +278,5 @@ def delete_tags_restrict(spark: SparkSession, root: str, kind: str = "genre",
     blocked = result.filter(F.col("linked_apps") > 0).limit(1).count() > 0
     if not blocked:
         dims = core.dims.join(req.withColumn("kind", F.lit(kind)), ["kind", "tag_id"], "left_anti")
-        commit_snapshot(ws, Core(core.details, core.metrics, dims, core.links))
+        commit_snapshot(ws, Core(core.details, core.metrics, dims, core.links), [TAG_KINDS[kind][0]])
     return result.withColumn("deleted", F.lit(not blocked))

@@ -1,15 +1,10 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts."""
+"""Where jobs write."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Sides at or below this many rows may be broadcast by ``bounded_broadcast``.
-BROADCAST_MAX_ROWS = 200_000
-
+from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -28,17 +23,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/gamepulse/{job}/{uuid.uuid4().hex}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    The check runs a job that reads at most ``max_rows + 1`` rows; a larger
-    side is returned unchanged and joined by shuffle. Use it where a side
-    is small by construction but the planner cannot know; plain dimension
-    joins are left to the planner, whose size statistics
-    (``spark.sql.autoBroadcastJoinThreshold``, and the runtime sizes of
-    adaptive execution) choose a broadcast only for a small side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -1,15 +1,15 @@
-"""Where jobs keep their outputs: run partitions, rejects, ledger, snapshots.
-
-A :class:`Workspace` is a folder on shared storage. Run outputs are
-Parquet folders partitioned by ``run_month`` and replaced one partition at
-a time (dynamic partition overwrite), so re-running a run rewrites only
-that run. The ledger is append-only. Core snapshots are written to new
-folders and published by appending to a publish log, so the previous
-snapshot stays readable and nothing is overwritten in place.
+"""Where jobs keep their outputs: run outputs, ledger, snapshots.
+
+A :class:`Workspace` is a folder on shared storage. Every output goes to a new
+folder, and short append-only logs tell which folders are valid: the ones that
+make up a run's output, and the one of each core table in the current snapshot.
+Nothing is changed in place, so a job that stops midway leaves the last good
+state, and a snapshot can share the folders of tables that didn't change.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -29,10 +29,11 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def write_run_partition(df: DataFrame, path: str, run_month: str) -> None:
-    """Replace the ``run_month`` partition of ``path`` with ``df``, leaving other runs."""
-    (df.withColumn("run_month", F.lit(run_month)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_month").parquet(path))
+LOG = T.StructType([T.StructField("name", T.StringType()), T.StructField("run_month", T.StringType()),
+                    T.StructField("folder", T.StringType()), T.StructField("replaces", T.BooleanType()),
+                    T.StructField("written", T.LongType())])
+PUBLISHED = T.StructType([T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+                          T.StructField("written", T.LongType())])
 
 
 @dataclass
@@ -44,16 +45,23 @@ class Workspace:
         return "/".join([self.root.rstrip("/"), *parts])
 
     # -- run outputs
-    def write_run(self, name: str, df: DataFrame, run_month: str) -> None:
-        write_run_partition(df, self.path("staging", name), run_month)
-
-    def read_run(self, name: str, schema: T.StructType, run_month: str | None = None) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField("run_month", T.StringType())])
-        df = read_if_exists(self.spark, self.path("staging", name), full)
-        return df if run_month is None else df.filter(F.col("run_month") == run_month)
-
-    def write_rejects(self, kind: str, df: DataFrame, run_month: str) -> None:
-        write_run_partition(df, self.path("rejects", kind), run_month)
+    def write_run(self, name: str, df: DataFrame, run_month: str, replaces: bool = True) -> None:
+        """Write a run's rows of one output; they replace the run's earlier ones or add to them.
+
+        The log entry that makes them valid comes last. An empty result replaces too.
+        """
+        folder = self.path("staging", name, f"run_month={run_month}", uuid.uuid4().hex)
+        df.write.parquet(folder)
+        entry = (name, run_month, folder, replaces, time.time_ns())
+        self.spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(self.path("staging", "log"))
+
+    def read_run(self, name: str, schema: T.StructType, run_month: str) -> DataFrame:
+        """The valid rows of a run's output; none if it was never written."""
+        log = read_if_exists(self.spark, self.path("staging", "log"), LOG)
+        folders: list[str] = []
+        for entry in log.where((F.col("name") == name) & (F.col("run_month") == run_month)).orderBy("written").collect():
+            folders = [entry.folder] if entry.replaces else [*folders, entry.folder]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     # -- ledger
     def ledger(self, base: DataFrame) -> DataFrame:
@@ -65,21 +73,16 @@ class Workspace:
         rows.select("run_month", "kind", "appid").write.mode("append").parquet(self.path("ledger"))
 
     # -- snapshots
-    def new_snapshot(self) -> str:
-        return self.path("core", "snapshots", uuid.uuid4().hex)
-
-    def publish(self, snapshot: str) -> None:
-        """Make ``snapshot`` current by appending it to the publish log."""
-        log = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"),
-                                         F.current_timestamp().alias("published_at"),
-                                         F.lit(uuid.uuid4().hex).alias("publish_id"))
-        log.write.mode("append").parquet(self.path("core", "published"))
-
-    def current_snapshot(self) -> str | None:
-        """The most recently published snapshot, or None."""
-        schema = T.StructType([T.StructField("snapshot", T.StringType()),
-                               T.StructField("published_at", T.TimestampType()),
-                               T.StructField("publish_id", T.StringType())])
-        log = read_if_exists(self.spark, self.path("core", "published"), schema)
-        row = log.orderBy(F.col("published_at").desc(), F.col("publish_id").desc()).select("snapshot").first()
-        return row[0] if row else None
+    def new_table(self, name: str) -> str:
+        """A new folder for one version of a core table."""
+        return self.path("core", name, uuid.uuid4().hex)
+
+    def publish(self, tables: dict[str, str]) -> None:
+        """Make these folders, one for each core table, the current snapshot."""
+        (self.spark.createDataFrame([(tables, time.time_ns())], PUBLISHED).coalesce(1)
+         .write.mode("append").parquet(self.path("core", "published")))
+
+    def current_snapshot(self) -> dict[str, str] | None:
+        """The folder of each core table in the latest snapshot, or None."""
+        row = read_if_exists(self.spark, self.path("core", "published"), PUBLISHED).orderBy(F.desc("written")).first()
+        return row.tables if row else None

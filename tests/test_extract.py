@@ -37,7 +37,7 @@ def test_player_page_rows(spark):
     df = payloads(spark, [{"kind": "players", "appid": 7, "seq": 1, "body": PAGE}])
     pages = X.parse_player_pages(df)
     assert pages.select("status").first()[0] == "ok"
-    rows = [tuple(r) for r in X.player_rows(pages).select(*X.PLAYER_FIELDS).collect()]
+    rows = sorted((tuple(r) for r in X.player_rows(pages).select(*X.PLAYER_FIELDS).collect()), key=lambda r: r[1], reverse=True)
     assert rows == [(7, "2021-04", 1250.5, 250.5, 25.05, 2100), (7, "2021-03", 1000.0, -250.0, -20.0, 1800),
                     (7, "2021-02", 1250.0, None, None, 3000)]
 

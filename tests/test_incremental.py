@@ -2,12 +2,15 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gamepulse.operators import extract as X
 from gamepulse.plans import collect
 from gamepulse.sources.staging import read_table
 from gamepulse.sources.store import Workspace
 
+REJECTS = T.StructType([T.StructField("appid", T.LongType()), T.StructField("fetch_seq", T.LongType()), T.StructField("error", T.StringType())])
+
 
 def ids(df):
     return sorted(r.appid for r in df.select("appid").collect())
@@ -46,7 +49,8 @@ def test_ingest_rerun_gives_same_rows(spark, sf001, workdir):
     a = sorted(tuple(r) for r in collect.players_ingest(spark, sf001, ws=ws).collect())
     b = sorted(tuple(r) for r in collect.players_ingest(spark, sf001, ws=ws).collect())
     assert a == b and len(a) > 0
-    rejects = spark.read.parquet(ws.path("rejects", "players"))
+    rejects = ws.read_run("rejects_players", REJECTS, "2027-01")
+    assert rejects.count() > 0
     assert rejects.filter("error IS NULL").count() == 0
 
 

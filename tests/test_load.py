@@ -56,7 +56,10 @@ def test_delete_cascade_leaves_no_orphans(spark, sf001, workdir):
 
 def test_delete_tags_restrict(spark, sf001, workdir):
     ws = Workspace(spark, workdir)
+    load.core_load(spark, sf001, ws=ws)
+    before = ws.current_snapshot()
     rows = load.delete_tags_restrict(spark, sf001, "genre", [3, 999999], ws=ws).collect()
+    assert ws.current_snapshot() == before
     assert {r.tag_id: (r.linked_apps > 0, r.deleted) for r in rows} == {3: (True, False), 999999: (False, False)}
     rows = load.delete_tags_restrict(spark, sf001, "genre", [999999], ws=Workspace(spark, workdir + "-b")).collect()
     assert [(r.tag_id, r.linked_apps, r.deleted) for r in rows] == [(999999, 0, True)]

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm.text import SPACES, pieces
@@ -159,3 +162,33 @@ def gather(counts: DataFrame, groups: int) -> tuple[np.ndarray, list[np.ndarray]
     for g, column in enumerate(columns):
         column[np.searchsorted(ngrams, ngram[group == g])] = n[group == g]
     return ngrams, columns
+
+
+class SharedTable:
+    """A finished table on its way to the tasks, packed: most n-grams never occur and repeat their backoff.
+
+    The long window finds those repeats, so a few megabytes are broadcast instead of the whole
+    table. A Python worker unpacks it once.
+    """
+
+    def __init__(self, spark: SparkSession, table: np.ndarray):
+        how = zstandard.ZstdCompressionParameters.from_level(3, window_log=27, enable_ldm=True)
+        packed = zstandard.ZstdCompressor(compression_params=how).compress(table.tobytes())
+        self.name, self.kind, self.shape = uuid4().hex, table.dtype.str, table.shape
+        self.packed = spark.sparkContext.broadcast(packed)
+
+    @property
+    def value(self) -> np.ndarray:
+        return _unpacked(self)
+
+    def __hash__(self) -> int:
+        return hash(self.name)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, SharedTable) and other.name == self.name
+
+
+@lru_cache(maxsize=1)
+def _unpacked(table: SharedTable) -> np.ndarray:
+    data = zstandard.ZstdDecompressor(max_window_size=1 << 27).decompress(table.packed.value)
+    return np.frombuffer(data, table.kind).reshape(table.shape)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamepulse.llm.charmodel import Alphabet, count_ngrams, folded, gather, log_probabilities
+from gamepulse.llm.charmodel import Alphabet, SharedTable, count_ngrams, folded, gather, log_probabilities
 from gamepulse.llm.text import SPACES, add_columns, segment_sum
 
 #: Labelled documents that the classifier learns from at most.
@@ -25,7 +25,7 @@ class DomainModel:
     """Kneser-Ney character models of the domains, which share their backoff counts."""
 
     def __init__(self, spark: SparkSession, domains: list[str], tables: np.ndarray, alphabet: Alphabet):
-        self.domains, self.tables, self.alphabet = domains, spark.sparkContext.broadcast(tables), alphabet
+        self.domains, self.tables, self.alphabet = domains, SharedTable(spark, tables), alphabet
 
     def posteriors(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """All rows and columns with `tokens` (words) and `membership`, a posterior for each domain."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamepulse.llm.charmodel import Alphabet, count_ngrams, folded, gather, log_probabilities
+from gamepulse.llm.charmodel import Alphabet, SharedTable, count_ngrams, folded, gather, log_probabilities
 from gamepulse.llm.text import SPACES, add_columns, segment_reduce, segment_sum
 
 #: Labelled documents that the classifier learns from at most; theirs is the only bounded sample.
@@ -53,7 +53,7 @@ class ToxicityModel:
     """A fitted model: log-likelihood ratios of n-grams and the weights that turn them into a score."""
 
     def __init__(self, spark: SparkSession, table: np.ndarray, alphabet: Alphabet):
-        self.table, self.alphabet = spark.sparkContext.broadcast(table), alphabet
+        self.table, self.alphabet = SharedTable(spark, table), alphabet
         self.centre, self.scale, self.weights = np.zeros(3), np.ones(3), np.array([-3.0, 0, 0, 0])
 
     def features(self, docs: DataFrame, text: str) -> DataFrame:

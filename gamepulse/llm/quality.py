@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamepulse.llm.charmodel import Alphabet, cased, count_ngrams, gather, log_probabilities
+from gamepulse.llm.charmodel import Alphabet, SharedTable, cased, count_ngrams, gather, log_probabilities
 from gamepulse.llm.text import add_columns, segment_sum
 
 #: The share of a language's trusted documents that stays below its threshold.
@@ -20,7 +20,7 @@ class QualityModel:
     """Log-probabilities of n-grams in trusted text, and the highest perplexity accepted by language."""
 
     def __init__(self, spark: SparkSession, table: np.ndarray, alphabet: Alphabet):
-        self.table, self.alphabet = spark.sparkContext.broadcast(table), alphabet
+        self.table, self.alphabet = SharedTable(spark, table), alphabet
         self.thresholds: DataFrame | None = None
         self.overall = float("inf")
 
@@ -59,7 +59,8 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     held = F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(4)) == 0
     alphabet = cased()
     known = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).where(~held)
-    counts = count_ngrams(known.join(trusted, "_key").withColumn("_all", F.lit(0)), "_text", "_all", alphabet)
+    # Trusted keys grow with the corpus: the join is by shuffle at every size.
+    counts = count_ngrams(known.join(trusted.hint("merge"), "_key").withColumn("_all", F.lit(0)), "_text", "_all", alphabet)
     ngrams, columns = gather(counts, 1)
     table = np.zeros(alphabet.ngrams, np.float32)
     width = alphabet.ngrams >> alphabet.bits

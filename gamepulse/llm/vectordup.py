@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 from gamepulse.llm.components import components
 from gamepulse.llm.vectors import matrix, usable
 
-#: Reference points, drawn from the data by a hash; a vector is described by its NEAREST of them.
-PIVOTS, NEAREST = 64, 6
+#: Reference points, chosen far apart among SAMPLE vectors; a vector is described by its NEAREST of them.
+PIVOTS, SAMPLE, NEAREST = 64, 2048, 6
 #: Nearest pivots that two vectors must have in common to be compared.
 SHARED = 3
 #: Vectors of one posting list that meet in a task at a time, and rows that a task gets at least.
 BLOCK, ROWS = 4096, 20_000
 
 
+def _spread(sample: np.ndarray) -> np.ndarray:
+    """PIVOTS of the sample, each the farthest from those before it.
+
+    Pivots drawn at random would crowd where many vectors are nearly equal, and noise would order them.
+    """
+    chosen, nearest = [0], sample @ sample[0]
+    while len(chosen) < min(PIVOTS, len(sample)):
+        chosen.append(int(np.argmin(nearest)))
+        nearest = np.maximum(nearest, sample @ sample[chosen[-1]])
+    return sample[chosen]
+
+
 def _postings(pivots: np.ndarray):
     """node, weight, label, vector -> a row for each SHARED of its nearest pivots, as bits of `pivots`."""
     picks = np.array(list(combinations(range(min(NEAREST, len(pivots))), min(SHARED, len(pivots)))))
@@ -109,10 +121,10 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     nodes = (rows.where("node is not null").groupBy("node")
              .agg(F.count("*").alias("weight"), F.xxhash64(F.first("label")).alias("label"), F.first("vector").alias("vector")))
     nodes = nodes.checkpoint()
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(PIVOTS).select("vector").toArrow()
+    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toArrow()
     small = rows.select("key", "node")
     if len(sample) >= SHARED:
-        lists = nodes.mapInArrow(_postings(matrix(sample["vector"])), f"node long, weight long, label long, vector {nodes.schema['vector'].dataType.simpleString()}, pivots long, list long")
+        lists = nodes.mapInArrow(_postings(_spread(matrix(sample["vector"]))), f"node long, weight long, label long, vector {nodes.schema['vector'].dataType.simpleString()}, pivots long, list long")
         sizes = lists.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
         tasks = int(-(-nodes.count() * len(list(combinations(range(NEAREST), SHARED))) // ROWS))
         dealt = (lists.join(sizes, ["label", "list"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))

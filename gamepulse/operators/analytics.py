@@ -69,10 +69,10 @@ def top_average_players(core: Core) -> DataFrame:
 
 
 def monthly_platform_totals(core: Core) -> DataFrame:
-    """Sum of mean players and distinct active apps per month, in month order."""
+    """Sum of mean players and active apps per month, in month order; facts are unique by app and month."""
     return (core.metrics.groupBy("month")
             .agg(F.sum("avg_players").alias("total_players"),
-                 F.count_distinct("appid").alias("active_games"))
+                 F.count("appid").alias("active_games"))
             .orderBy("month"))
 
 
@@ -300,7 +300,7 @@ def top_games_by_genre(core: Core, k: int = 10) -> DataFrame:
                          "lifetime_avg_players")
 
 
-def _studios(field: str) -> Column:
+def studio_names(field: str) -> Column:
     """Distinct non-empty stripped names of a ';'-joined studio field."""
     parts = F.transform(F.split(F.coalesce(F.col(field), F.lit("")), ";"), strip_ws)
     return F.array_distinct(F.filter(parts, lambda x: x != ""))
@@ -310,8 +310,8 @@ def studio_profile(core: Core) -> DataFrame:
     """Developers and publishers compared by their games' engagement and reviews."""
     d = core.details.select(
         "appid",
-        F.array(F.struct(F.lit("developer").alias("role"), _studios("developers").alias("names")),
-                F.struct(F.lit("publisher").alias("role"), _studios("publishers").alias("names")))
+        F.array(F.struct(F.lit("developer").alias("role"), studio_names("developers").alias("names")),
+                F.struct(F.lit("publisher").alias("role"), studio_names("publishers").alias("names")))
         .alias("roles"))
     studios = (d.select("appid", F.explode("roles").alias("r"))
                .select("appid", "r.role", F.explode("r.names").alias("studio")))
@@ -344,15 +344,18 @@ def free_paid_summary(core: Core) -> DataFrame:
                  F.avg("months_tracked").alias("mean_months_tracked")))
 
 
+def relative_to_first_month(points: DataFrame, series: str) -> DataFrame:
+    """Each point over its series' mean players in month 1; series without such a value drop out."""
+    base = (points.filter((F.col("months_since_release") == 1) & F.col("avg_players").isNotNull()
+                          & (F.col("avg_players") != 0))
+            .select(series, F.col("avg_players").alias("_base")))
+    return points.join(base, series).select(
+        series, "months_since_release", (F.col("avg_players") / F.col("_base")).alias("retention_index"))
+
+
 def genre_retention_index(core: Core) -> DataFrame:
     """Each chart series relative to its month-1 mean players."""
-    chart = lifecycle_chart(core)
-    base = (chart.filter((F.col("months_since_release") == 1) & F.col("avg_players").isNotNull()
-                         & (F.col("avg_players") != 0))
-            .select("series", F.col("avg_players").alias("_base")))
-    return chart.join(base, "series").select(
-        "series", "months_since_release",
-        (F.col("avg_players") / F.col("_base")).alias("retention_index"))
+    return relative_to_first_month(lifecycle_chart(core), "series")
 
 
 def player_history_gaps(core: Core) -> DataFrame:

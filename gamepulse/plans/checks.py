@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamepulse.functions.sql import register_functions
 from gamepulse.operators import quality as Q
 from gamepulse.sources.staging import load_staging
 
@@ -69,3 +70,10 @@ def parse_release_dates(spark: SparkSession, root: str) -> DataFrame:
 def release_date_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Date-like release texts that are not real dates, with their row counts."""
     return Q.release_date_rejects(load_staging(spark, root).table("app_details"))
+
+
+def release_date_function(spark: SparkSession, root: str) -> DataFrame:
+    """Publish ``format_release_date`` for SQL and call it on every stored release-date text."""
+    register_functions(spark)
+    return spark.sql("SELECT appid, release_date AS release_date_text, format_release_date(release_date) AS release_date "
+                     "FROM {details}", details=load_staging(spark, root).table("app_details"))

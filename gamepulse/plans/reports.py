@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.operators import analytics as A
 from gamepulse.operators import stats as S
+from gamepulse.operators import trends as R
 from gamepulse.operators.core import Core, core_from_staging
 from gamepulse.sources.staging import load_staging
 
@@ -71,6 +72,11 @@ peak_review_regression = _report(S.peak_review_regression)
 review_peak_correlation = _report(S.review_peak_correlation)
 lifecycle_shape_clusters = _report(S.lifecycle_shape_clusters)
 player_count_forecast = _report(S.player_count_forecast)
+anniversary_spikes = _report(R.anniversary_spikes)
+game_survival_curve = _report(R.game_survival_curve)
+lifecycle_recovery = _report(R.lifecycle_recovery)
+studio_lifecycle_curve = _report(R.studio_lifecycle_curve)
+category_retention_index = _report(R.category_retention_index)
 
 
 def core_app_details(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,12 @@ footer inference runs, and column pruning and filters reach the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.schemas import STAGING
+from gamepulse.schemas import PAYLOADS, STAGING
 
 
 def table_path(root: str, table: str) -> str:
@@ -43,10 +44,11 @@ def read_table(spark: SparkSession, root: str, table: str, *, with_order: bool =
 
 @dataclass
 class Staging:
-    """Lazily read staging tables of one root folder."""
+    """Lazily read staging tables of one root folder; landed answers may lie in several tables."""
 
     spark: SparkSession
     root: str
+    payload_tables: tuple[str, ...] = ("payloads",)
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str, with_order: bool = False) -> DataFrame:
@@ -85,12 +87,13 @@ class Staging:
 
     @property
     def payloads(self) -> DataFrame:
-        return self.table("payloads")
+        parts = [self.spark.read.schema(PAYLOADS).parquet(table_path(self.root, name)) for name in self.payload_tables]
+        return reduce(DataFrame.unionByName, parts)
 
     @property
     def fetch_ledger(self) -> DataFrame:
         return self.table("fetch_ledger")
 
 
-def load_staging(spark: SparkSession, root: str) -> Staging:
-    return Staging(spark, root)
+def load_staging(spark: SparkSession, root: str, payload_tables: tuple[str, ...] = ("payloads",)) -> Staging:
+    return Staging(spark, root, payload_tables)

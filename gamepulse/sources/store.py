@@ -52,15 +52,24 @@ class Workspace:
         """
         folder = self.path("staging", name, f"run_month={run_month}", uuid.uuid4().hex)
         df.write.parquet(folder)
+        self.log_run(name, run_month, folder, replaces)
+
+    def log_run(self, name: str, run_month: str, folder: str, replaces: bool = True) -> None:
+        """Make a written folder valid as, or as part of, a run's output."""
         entry = (name, run_month, folder, replaces, time.time_ns())
         self.spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(self.path("staging", "log"))
 
-    def read_run(self, name: str, schema: T.StructType, run_month: str) -> DataFrame:
-        """The valid rows of a run's output; none if it was never written."""
+    def run_folders(self, name: str, run_month: str) -> list[str]:
+        """The folders that make up a run's output."""
         log = read_if_exists(self.spark, self.path("staging", "log"), LOG)
         folders: list[str] = []
         for entry in log.where((F.col("name") == name) & (F.col("run_month") == run_month)).orderBy("written").collect():
             folders = [entry.folder] if entry.replaces else [*folders, entry.folder]
+        return folders
+
+    def read_run(self, name: str, schema: T.StructType, run_month: str) -> DataFrame:
+        """The valid rows of a run's output; none if it was never written."""
+        folders = self.run_folders(name, run_month)
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     # -- ledger

@@ -102,7 +102,12 @@ def count_ngrams(texts: DataFrame, text: str, group: str, alphabet: Alphabet) ->
 
 def discounts(counts: np.ndarray) -> np.ndarray:
     """The modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == i).sum())) for i in (1, 2, 3, 4))
+    return discounts_of(*(int((counts == i).sum()) for i in (1, 2, 3, 4)))
+
+
+def discounts_of(*occurring: int) -> np.ndarray:
+    """The discounts from how many n-grams occur once, twice, three and four times."""
+    n1, n2, n3, n4 = (max(1, n) for n in occurring)
     y = n1 / (n1 + 2 * n2)
     return np.array([0.0, np.clip(1 - 2 * y * n2 / n1, 0.05, 1), np.clip(2 - 3 * y * n3 / n2, 0.05, 2),
                      np.clip(3 - 4 * y * n4 / n3, 0.05, 3)], np.float32)

@@ -1,12 +1,16 @@
 """From raw documents to token ids: drop toxic and poor text and near copies, mix languages, encode.
 
 Each stage takes (spark, docs, folder of the tables) and works on all that the one before kept.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`. Stages read doc_id, text, lang and source; other
+columns may have any name and pass through. Null and empty texts are never toxic, poor or copies,
+repeated rows count once from the third stage on, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,18 +19,33 @@ from pyspark.sql import functions as F
 from gamepulse.llm import bpe, mixing, neardup, quality, toxicity
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage whose operators see neutral names for the columns that it doesn't read, so that none clashes."""
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "lang", "source") else f"column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), root).toDF(*docs.columns)
+    return renamed
+
+
+@keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without the documents whose toxicity score reaches the threshold."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return model.score(docs, score="_score").where(F.col("_score") < toxicity.THRESHOLD).drop("_score")
 
 
+@keeps_columns
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without the documents that a model of trusted text finds too surprising for their language."""
     trusted = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1")
     return quality.fit_quality(docs, trusted).judge(docs).where("accepted").select(docs.columns)
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id; repeated rows count once."""
     kept = neardup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
@@ -35,6 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
             .withColumn("_place", F.row_number().over(same)).where("_place = 1").select(docs.columns))
 
 
+@keeps_columns
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Rows repeated until the languages' tokens stand in the target ratio; every document stays."""
     labelled = docs.select("doc_id", F.col("lang").alias("domain"))

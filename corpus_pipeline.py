@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm import bpe, mixing, neardup, quality, toxicity
+from gamepulse.session import new_work_dir
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -40,9 +41,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 @keeps_columns
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Without the documents that a model of trusted text finds too surprising for their language."""
+    """Without the documents that a model of trusted text finds too surprising for their language.
+
+    The verdict depends on text and language alone, so hashes of the rejected ones are written and
+    the planner, knowing their size, joins them to the documents; whole texts stay in place if it can.
+    """
     trusted = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1")
-    return quality.fit_quality(docs, trusted).judge(docs).where("accepted").select(docs.columns)
+    same, folder = F.xxhash64("text", "lang"), new_work_dir(spark, "rejected")
+    judged = quality.fit_quality(docs, trusted).judge(docs.select("text", "lang", same.alias("_rejected")))
+    judged.where("not accepted").select("_rejected").distinct().write.parquet(folder)
+    return docs.join(spark.read.parquet(folder), same == F.col("_rejected"), "anti")
 
 
 @keeps_columns

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,22 +15,23 @@ from pyspark.sql import functions as F
 from gamepulse.llm.shingles import word_hashes
 from gamepulse.llm.text import pieces
 
-#: Common notices: the short statements, and the paragraphs that files carry.
+#: Common notices: the short statements, and the paragraphs that files carry. Words in braces name the
+#: licence and its version; a bar parts their spellings.
 TEMPLATES = {
-    "MIT": "Released under the MIT License.",
+    "MIT": "Released under the {MIT License|MIT (Expat) License|MIT/X11 License}.",
     "MIT-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                  "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+                  "documentation files (the \"Software\"), to {deal in the Software} without restriction, including without limitation "
                   "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
                   "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    "Apache-2.0": "Licensed under the {Apache License, Version 2.0|Apache License 2.0|Apache License v2.0|Apache 2.0 License}.",
+    "Apache-2.0-notice": "Licensed under the {Apache License, Version 2.0|Apache License 2.0|Apache License v2.0} (the \"License\"); you may not use this file except in "
                          "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                      "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+    "GPL-3.0": "This work is licensed under the {GNU General Public License, version 3|GNU General Public License v3|GNU General Public License 3}.",
+    "GPL-3.0-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
+                      "Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your "
                       "option) any later version.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}.",
+    "CC-BY-4.0": "This work is licensed under a {Creative Commons Attribution 4.0} International License.",
 }
 #: Share of a template's words that an occurrence must cover.
 COVERAGE = 0.8
@@ -78,26 +81,67 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def occurrences(words: np.ndarray, template: np.ndarray, coverage: float) -> Iterator[tuple[int, int, float]]:
-    """First word, end word and coverage of each place where a text follows the template.
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words without punctuation, and the offsets between the texts; "licence" counts as "license"."""
+    words, bounds = word_hashes(PLAIN[data], offsets)
+    (british, american), _ = word_hashes(np.frombuffer(b"licence license", np.uint8), np.array([0, 15]))
+    words[words == british] = american
+    return words, bounds
+
+
+def spellings(notice: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
+    """The words of each spelling of a template, and from where to where those in braces go."""
+    parts = [part.split("|") if i % 2 else [part] for i, part in enumerate(re.split("[{}]", notice))]
+    for chosen in product(*parts):
+        raw = [f"{part} ".encode() for part in chosen]
+        words, bounds = plain_words(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        yield words, [(int(bounds[i]), int(bounds[i + 1])) for i in range(1, len(chosen), 2) if bounds[i] < bounds[i + 1]]
+
+
+def places(words: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Where the run of words stands."""
+    at = np.flatnonzero(words == run[0])
+    at = at[at + len(run) <= len(words)]
+    for i in range(1, len(run)):
+        at = at[words[at + i] == run[i]]
+    return at
+
+
+def align_named(words: list[int], template: list[int], named: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As align(), but the named runs of the template match as a whole; without one of them nothing does."""
+    pairs, a, b = [], 0, 0
+    for i, j in named:
+        at = next((k for k in range(a, len(words) - (j - i) + 1) if words[k:k + j - i] == template[i:j]), None)
+        if at is None:
+            return []
+        pairs += [(a + x, b + y) for x, y in align(words[a:at], template[b:i])] + [(at + k, i + k) for k in range(j - i)]
+        a, b = at + j - i, j
+    return pairs + [(a + x, b + y) for x, y in align(words[a:], template[b:])]
+
+
+def occurrences(words: np.ndarray, template: np.ndarray, coverage: float, named: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """First word, end word and number of matching words of each place where a text follows the template.
 
     Only stretches that hold enough of the template's words can reach the coverage; each run of
-    such stretches is aligned from its start, then what follows the match.
+    such stretches is aligned from its start, then what follows the match. The words that name the
+    licence have to match with nothing between them, whatever the coverage.
     """
     need, width = int(np.ceil(coverage * len(template))), int(STRETCH * len(template))
     hits = np.flatnonzero(np.isin(words, template))
     if len(hits) < need:
         return
-    dense = hits[need - 1:] - hits[:len(hits) - need + 1] < width
+    starts = hits[:len(hits) - need + 1][hits[need - 1:] - hits[:len(hits) - need + 1] < width]
+    for i, j in named[:1]:
+        name = np.append(places(words, template[i:j]), len(words) + width)
+        starts = starts[name[np.searchsorted(name, starts)] - starts < width]
     wanted, end = template.tolist(), 0
-    for first in hits[:len(hits) - need + 1][dense].tolist():
+    for first in starts.tolist():
         if first < end:
             continue
-        stretch = words[first:first + width].tolist()
-        pairs = align(stretch, wanted)
+        pairs = align_named(words[first:first + width].tolist(), wanted, named)
         if len(pairs) >= need and pairs[0][0] == 0:  # else a later start gives a better match
             end = first + pairs[-1][0] + 1
-            yield first, end, len(pairs) / len(template)
+            yield first, end, len(pairs)
 
 
 def scan_licences(docs: DataFrame, text: str = "text", templates: dict[str, str] | None = None, coverage: float = COVERAGE) -> DataFrame:
@@ -106,35 +150,35 @@ def scan_licences(docs: DataFrame, text: str = "text", templates: dict[str, str]
     Words are runs of letters and digits, without case. The array is in the order of the text;
     where templates share a place, the one that covers more words comes first and the others
     within it are left out. It is empty for texts without notices and for null texts. An input
-    column named `licences` is replaced.
+    column named `licences` is replaced. Templates are written as TEMPLATES are.
     """
-    known = []
-    for name, notice in (TEMPLATES if templates is None else templates).items():
-        data = PLAIN[np.frombuffer(notice.encode(), np.uint8)]
-        words, _ = word_hashes(data, np.array([0, len(data)]))
-        if len(words):
-            known.append((name, words))
+    known = [(name, words, named) for name, notice in (TEMPLATES if templates is None else templates).items()
+             for words, named in spellings(notice) if len(words)]
     docs = docs.drop("licences")
     kind = pa.list_(pa.struct([("licence", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = np.unique(np.concatenate([w for _, w in known])) if known else np.zeros(0, np.uint64)
-        least = min((int(np.ceil(coverage * len(w))) for _, w in known), default=1)
         for batch in batches:
             for first, end, data, offsets in pieces(batch[text]):
-                words, bounds = word_hashes(PLAIN[data], offsets)
-                met = np.concatenate([[0], np.cumsum(np.isin(words, vocabulary))])[bounds]
-                found: list[list[dict]] = [[] for _ in range(end - first)]
-                for i in np.flatnonzero(np.diff(met) >= least):
-                    own = words[bounds[i]:bounds[i + 1]]
-                    places = sorted(((a, b, name, share) for name, template in known for a, b, share in occurrences(own, template, coverage)),
-                                    key=lambda x: (x[0] - x[1], x[0], x[2]))
-                    for a, b, name, share in places:
-                        if all(b <= x["first_word"] or a >= x["end_word"] for x in found[i]):
-                            found[i].append({"licence": name, "coverage": share, "first_word": a, "end_word": b})
-                    found[i].sort(key=lambda x: x["first_word"])
+                words, bounds = plain_words(data, offsets)
+                found: list[list[tuple]] = [[] for _ in range(end - first)]
+                for name, template, named in known:
+                    holders = range(end - first)
+                    if named:  # few texts name the licence
+                        a, b = named[0]
+                        holders = np.unique(np.searchsorted(bounds, places(words, template[a:b]), "right") - 1).tolist()
+                    for i in holders:
+                        found[i] += [(-n, -n / len(template), a, b, name)
+                                     for a, b, n in occurrences(words[bounds[i]:bounds[i + 1]], template, coverage, named)]
+                out = []
+                for matches in found:
+                    kept: list[dict] = []
+                    for _, share, a, b, name in sorted(matches):
+                        if all(b <= x["first_word"] or a >= x["end_word"] for x in kept):
+                            kept.append({"licence": name, "coverage": -share, "first_word": a, "end_word": b})
+                    out.append(sorted(kept, key=lambda x: x["first_word"]))
                 part = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, kind)], names=[*part.schema.names, "licences"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, kind)], names=[*part.schema.names, "licences"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.mapInArrow(rows, f"{fields}, licences array<struct<licence: string, coverage: double, first_word: long, end_word: long>>")

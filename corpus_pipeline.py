@@ -20,6 +20,9 @@ from gamepulse.llm import bpe, mixing, neardup, quality, toxicity
 from gamepulse.session import new_work_dir
 
 
+#: Texts whose sets of five-word shingles are similar by so many percent are near copies.
+NEAR = 80
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -56,7 +59,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 @keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id; repeated rows count once."""
-    kept = neardup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = neardup.near_duplicates(docs, percent=NEAR).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     same = Window.partitionBy("doc_id", "_text").orderBy("_text")
     return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).withColumn("_text", F.xxhash64("text"))
             .withColumn("_place", F.row_number().over(same)).where("_place = 1").select(docs.columns))

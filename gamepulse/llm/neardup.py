@@ -15,17 +15,24 @@ from gamepulse.llm.text import pieces, segment_reduce
 
 #: Permutations; each gives two values of the signature, its minimum and its maximum.
 PERMUTATIONS = 96
-#: A band joins 3 minima and 3 maxima of different permutations. With 32 bands, sets of
-#: similarity 0.85 share none with a chance of 3 in 10 million.
-BANDS, WIDTH = 32, 3
-#: Below this share of equal signature values a pair isn't compared: 6 standard deviations under 0.85.
-ALIKE = 0.70
+#: Highest chance that sets which are just similar enough share no band, and so never meet.
+MISSED = 3e-7
+#: A pair isn't compared if its share of equal signature values is so many standard deviations too low.
+DEVIATIONS = 6
 #: Shingles that a task compares with each other at a time; a text counts as 500 at least.
 BLOCK = 2_000_000
 #: Bytes of text hashed at once, so that the hashes stay in the processor's cache.
 STEP = 1 << 20
 
 
+def band_width(percent: int) -> int:
+    """Signature values to a band: as many as find sets of this similarity; more would lose some, fewer join strangers."""
+    for width in range(2 * PERMUTATIONS, 0, -1):
+        if (1 - (percent / 100) ** width) ** (2 * PERMUTATIONS // width) <= MISSED:
+            return width
+    raise ValueError(f"sets that are similar by only {percent} percent can't be found reliably")
+
+
 def _signature(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minima and maxima of each set under all permutations: two arrays, permutations x sets."""
     short = (hashes >> np.uint64(8)).astype(np.uint32)
@@ -38,14 +45,14 @@ def _signature(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return low, high
 
 
-def _bands(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each band: sets x bands."""
-    keys = np.zeros((low.shape[1], BANDS), np.uint64)
-    for band in range(BANDS):
+def _bands(low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit key for each band: sets x bands. Minima and maxima of different permutations take turns in it."""
+    values = np.stack([low, np.roll(high, -(PERMUTATIONS // 2), axis=0)], axis=1).reshape(2 * PERMUTATIONS, -1)
+    keys = np.zeros((low.shape[1], len(values) // width), np.uint64)
+    for band in range(keys.shape[1]):
         key = np.full(low.shape[1], band + 1, np.uint64)
-        for i in range(WIDTH):
-            key = mix(key ^ low[band * WIDTH + i].astype(np.uint64))
-            key = mix(key ^ high[(band * WIDTH + i + PERMUTATIONS // 2) % PERMUTATIONS].astype(np.uint64))
+        for value in values[band * width:(band + 1) * width]:
+            key = mix(key ^ value.astype(np.uint64))
         keys[:, band] = key
     return keys
 
@@ -56,15 +63,17 @@ def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array(mix(total[bounds[1:]] - total[bounds[:-1]]).view(np.int64), mask=np.diff(bounds) == 0)
 
 
-def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
+def sketch(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """For each document: key, `n_shingles`, `node` (a hash of its whole set, null if empty), `bands`."""
+    width = band_width(percent)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in pieces(batch["text"], STEP):
                 hashes, bounds = shingle_hashes(*word_hashes(data, offsets))
                 n = np.diff(bounds)
-                keys = _bands(*_signature(hashes, bounds)).view(np.int64)
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel()))
+                keys = _bands(*_signature(hashes, bounds), width).view(np.int64)
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays([batch["key"].slice(first, end - first), pa.array(n.astype(np.int64)), _nodes(hashes, bounds), bands],
                                                  names=[key, "n_shingles", "node", "bands"])
 
@@ -88,6 +97,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linker(percent: int):
     """Finds links within a group of sets: enough of them to connect what is linked."""
+    share = percent / 100
+    least = share - DEVIATIONS * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
+
     def links(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
@@ -98,7 +110,7 @@ def _linker(percent: int):
             other = np.flatnonzero((group[:i] != group[i]) & (100 * np.minimum(size[:i], size[i]) >= percent * np.maximum(size[:i], size[i])))
             alike = np.count_nonzero(marks[other] == marks[i], axis=1) if len(other) else other
             order = np.argsort(-alike, kind="stable")
-            other = other[order][alike[order] >= ALIKE * marks.shape[1]]
+            other = other[order][alike[order] >= least * marks.shape[1]]
             while len(other):
                 j, other = other[0], other[1:]
                 at = np.minimum(np.searchsorted(sets[i], sets[j]), size[i] - 1)
@@ -123,7 +135,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     Clusters beyond a block's size are dealt to tasks as pairs of blocks, so every pair still
     meets; their cost grows with the square of the number of different texts in the cluster.
     """
-    rows = sketch(docs, key, text).checkpoint()
+    rows = sketch(docs, key, text, percent).checkpoint()
     nodes = (rows.where("node is not null").groupBy("node")
              .agg(F.min(key).alias("key"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n")))
     keys = nodes.select("node", F.explode("bands").alias("band"))

@@ -48,6 +48,12 @@ def test_stages_handle_odd_rows_and_clashing_columns(spark, workdir):
     assert len({i for i in kept if i is not None and i < 300}) > 220
 
 
+def test_copies_similar_by_four_fifths_are_dropped(spark, workdir):
+    text = [f"word{i}" for i in range(104)]
+    docs = spark.createDataFrame([(1, " ".join(text), "en"), (2, " ".join(text[:86]), "en"), (3, " ".join(text[:60]), "en")], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, workdir).collect()) == [1, 3]
+
+
 def test_operators_on_empty_tables(spark, workdir):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label string")

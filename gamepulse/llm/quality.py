@@ -19,8 +19,9 @@ from gamepulse.session import new_work_dir
 
 #: The share of a language's trusted documents that stays below its threshold.
 QUANTILE = 0.995
-#: Trusted documents that a language needs for a threshold of its own; others share the overall one.
-MIN_TRUSTED = 200
+#: The highest of a few perplexities lies below those of many clean documents. So a threshold from n documents
+#: is raised by so many standard deviations, divided by n - 1: about as far as the t distribution asks for.
+ALLOWANCE = 20
 
 #: The model's n-grams, and those that it backs off to.
 LONG, SHORT = cased(5), cased(4)
@@ -42,7 +43,6 @@ class QualityModel:
     def __init__(self, spark: SparkSession, table: np.ndarray, gains: DataFrame):
         self.table, self.gains = SharedTable(spark, table), gains
         self.thresholds: DataFrame | None = None
-        self.overall = float("inf")
         slot = F.shiftright(F.col("ngram").cast("long") * SCATTER % LONG.ngrams, LONG.bits * LONG.order - SLOT_BITS)
         best = (gains.groupBy(slot.cast("int").alias("slot"))
                 .agg(F.max(F.struct("n", "ngram", "gain")).alias("best"), (F.count("*") > 1).alias("crowded"))
@@ -93,14 +93,14 @@ class QualityModel:
                 .drop("_node", "_length", "_more", *ADDED.fieldNames()))
 
     def judge(self, docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-        """All rows and columns with `perplexity`, its `threshold` and `accepted`."""
+        """All rows and columns with `perplexity`, its `threshold` (infinite without one) and `accepted`."""
         scored = self.perplexity(docs.drop("threshold", "accepted"), text)
         if self.thresholds is not None:
             scored = (scored.join(self.thresholds, scored[lang].eqNullSafe(self.thresholds["_lang"]), "left")
                       .drop("_lang"))
         else:
             scored = scored.withColumn("threshold", F.lit(None).cast("double"))
-        return (scored.withColumn("threshold", F.coalesce("threshold", F.lit(self.overall)))
+        return (scored.withColumn("threshold", F.coalesce("threshold", F.lit(float("inf"))))
                 .withColumn("accepted", F.col("perplexity") <= F.col("threshold")))
 
 
@@ -139,8 +139,9 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     """Count the n-grams of all trusted documents and set each language's threshold.
 
     `trusted` holds the keys of trusted documents. Three quarters of them, by a hash of the key,
-    train the model; the perplexities of the rest, which it hasn't seen, give the quantiles.
-    Without trusted text every document is accepted.
+    train the model; the perplexities of the rest, which it hasn't seen, give the quantiles, for each
+    language its own. Languages with fewer than two of these have nothing to be judged by: all their
+    documents are accepted.
     """
     spark = docs.sparkSession
     trusted = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct()
@@ -153,12 +154,10 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     scored = (model.perplexity(unseen, "_text").drop("_text").join(trusted, "_key")
               .select("_lang", "perplexity"))
     bound = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    found = (scored.rollup("_lang").agg(bound.alias("threshold"), F.count("*").alias("_n"), F.grouping("_lang").alias("_total"))
-             .checkpoint())
-    total = found.where("_total = 1").select("threshold").first()
-    if total and total[0] is not None and not model.gains.isEmpty():
-        model.overall = total[0]
-        model.thresholds = found.where(f"_total = 0 and _n >= {MIN_TRUSTED}").select("_lang", "threshold")
+    spread = F.try_divide(F.stddev_samp(F.log("perplexity")), F.count("*") - 1)  # null for a single document
+    found = scored.groupBy("_lang").agg((bound * F.exp(ALLOWANCE * spread)).alias("threshold")).checkpoint()
+    if not model.gains.isEmpty():
+        model.thresholds = found
     return model
 
 

@@ -15,23 +15,75 @@ from pyspark.sql import functions as F
 from gamepulse.llm.shingles import word_hashes
 from gamepulse.llm.text import pieces
 
+
+def _gnu(short: str, title: str, version: str) -> dict[str, str]:
+    """Statement and notice of a GNU licence; its notice may allow later versions or not."""
+    named = f"{{{title}, version {version}|{title} v{version}|{title} {version}}}"
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    return {short: f"This work is licensed under the {named}.",
+            f"{short}-notice": f"{free} {{{title}}} as published by the Free Software Foundation, either {{version {version}}} of the License, or (at your "
+                               f"option) any later version.|{free} {named} as published by the Free Software Foundation."}
+
+
+def _creative_commons() -> dict[str, str]:
+    """Statements with the long and the short names of the Creative Commons licences."""
+    terms = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+             "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    versions = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+    return {f"CC-{short}-{version}": f"This work is licensed under a {{Creative Commons {title} {version}}} {scope} License.|Licensed under {{CC {short} {version}}}."
+            for short, title in terms.items() for version, scope in versions.items()}
+
+
+_PERMISSION = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to {deal in the Software} without restriction, including without limitation "
+               "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+               "permit persons to whom the Software is furnished to do so")
+_REDISTRIBUTION = ("{Redistribution and use} in source and binary forms, with or without modification, are permitted provided that the following "
+                   "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+                   "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                   "and the following disclaimer in the documentation and/or other materials")
+_ENDORSEMENT = ("Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote products derived from "
+                "this software} without specific prior written permission.")
+_ANY_PURPOSE = "Permission to use, copy, modify, and/or distribute this software for {any purpose with or without fee is hereby granted"
+
 #: Common notices: the short statements, and the paragraphs that files carry. Words in braces name the
-#: licence and its version; a bar parts their spellings.
+#: licence and its version; a bar parts their spellings, or else whole statements. Notices that begin
+#: alike also need the words by which they differ.
 TEMPLATES = {
     "MIT": "Released under the {MIT License|MIT (Expat) License|MIT/X11 License}.",
-    "MIT-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                  "documentation files (the \"Software\"), to {deal in the Software} without restriction, including without limitation "
-                  "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-                  "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "MIT-notice": f"{_PERMISSION}, subject to the following conditions:",
+    "MIT-0": "Released under the {MIT-0 License|MIT No Attribution License}.",
+    "MIT-0-notice": f"{_PERMISSION}. {{The software is provided}}",
     "Apache-2.0": "Licensed under the {Apache License, Version 2.0|Apache License 2.0|Apache License v2.0|Apache 2.0 License}.",
     "Apache-2.0-notice": "Licensed under the {Apache License, Version 2.0|Apache License 2.0|Apache License v2.0} (the \"License\"); you may not use this file except in "
                          "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-3.0": "This work is licensed under the {GNU General Public License, version 3|GNU General Public License v3|GNU General Public License 3}.",
-    "GPL-3.0-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
-                      "Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your "
-                      "option) any later version.",
-    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}.",
-    "CC-BY-4.0": "This work is licensed under a {Creative Commons Attribution 4.0} International License.",
+    "BSD": "Released under the {BSD License}.|Use of this source code is governed by a {BSD-style license} that can be found in the LICENSE file.",
+    "BSD-2-Clause": "Released under the {BSD 2-Clause License|2-Clause BSD License|Simplified BSD License|BSD 2-Clause \"Simplified\" License}.",
+    "BSD-2-Clause-notice": f"{_REDISTRIBUTION} {{provided with the distribution. This software is provided}}",
+    "BSD-3-Clause": "Released under the {BSD 3-Clause License|3-Clause BSD License|New BSD License|Modified BSD License|BSD 3-Clause \"New\" License}.",
+    "BSD-3-Clause-notice": f"{_REDISTRIBUTION} provided with the distribution. 3. {_ENDORSEMENT}",
+    "BSD-4-Clause-notice": f"{_REDISTRIBUTION} provided with the distribution. 3. {{All advertising materials mentioning features}} or use of this software "
+                           f"must display the following acknowledgement: This product includes software developed by the organization. 4. {_ENDORSEMENT}",
+    "ISC": "Released under the {ISC License}.",
+    "ISC-notice": f"{_ANY_PURPOSE}, provided that}} the above copyright notice and this permission notice appear in all copies.",
+    "0BSD-notice": f"{_ANY_PURPOSE}. The software is provided}}",
+    "MPL-2.0": "Licensed under the {Mozilla Public License, Version 2.0|Mozilla Public License 2.0|Mozilla Public License v2.0|Mozilla Public License, v. 2.0}.",
+    "MPL-2.0-notice": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL was not distributed "
+                      "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "MPL-1.1-notice": "The contents of this file are subject to the {Mozilla Public License Version 1.1} (the \"License\"); you may not use this file "
+                      "except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    "EPL-2.0-notice": "This program and the accompanying materials are made available under the terms of the "
+                      "{Eclipse Public License 2.0|Eclipse Public License v2.0|Eclipse Public License v. 2.0}",
+    "BSL-1.0": "Distributed under the {Boost Software License, Version 1.0}.",
+    "Unlicense": "This is {free and unencumbered software} released into the public domain.",
+    **_gnu("GPL-2.0", "GNU General Public License", "2"),
+    **_gnu("GPL-3.0", "GNU General Public License", "3"),
+    **_gnu("LGPL-2.0", "GNU Library General Public License", "2"),
+    **_gnu("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    **_gnu("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    **_gnu("AGPL-3.0", "GNU Affero General Public License", "3"),
+    **_creative_commons(),
+    "CC0-1.0": "Licensed under {CC0 1.0}.",
 }
 #: Share of a template's words that an occurrence must cover.
 COVERAGE = 0.8
@@ -91,11 +143,12 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def spellings(notice: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
     """The words of each spelling of a template, and from where to where those in braces go."""
-    parts = [part.split("|") if i % 2 else [part] for i, part in enumerate(re.split("[{}]", notice))]
-    for chosen in product(*parts):
-        raw = [f"{part} ".encode() for part in chosen]
-        words, bounds = plain_words(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
-        yield words, [(int(bounds[i]), int(bounds[i + 1])) for i in range(1, len(chosen), 2) if bounds[i] < bounds[i + 1]]
+    for statement in re.split(r"\|(?![^{}]*\})", notice):
+        parts = [part.split("|") if i % 2 else [part] for i, part in enumerate(re.split("[{}]", statement))]
+        for chosen in product(*parts):
+            raw = [f"{part} ".encode() for part in chosen]
+            words, bounds = plain_words(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+            yield words, [(int(bounds[i]), int(bounds[i + 1])) for i in range(1, len(chosen), 2) if bounds[i] < bounds[i + 1]]
 
 
 def places(words: np.ndarray, run: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from gamepulse.llm.vectors import matrix, usable
 
 #: Reference points, chosen far apart among SAMPLE vectors; a vector is described by its NEAREST of them.
 PIVOTS, SAMPLE, NEAREST = 64, 2048, 6
-#: Nearest pivots that two vectors must have in common to be compared.
+#: Nearest pivots that two vectors must have in common to be compared; all of them where there are fewer.
 SHARED = 3
 #: Vectors of one posting list that meet in a task at a time, and rows that a task gets at least.
 BLOCK, ROWS = 4096, 20_000
@@ -123,7 +123,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     nodes = nodes.checkpoint()
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toArrow()
     small = rows.select("key", "node")
-    if len(sample) >= SHARED:
+    if len(sample):
         lists = nodes.mapInArrow(_postings(_spread(matrix(sample["vector"]))), f"node long, weight long, label long, vector {nodes.schema['vector'].dataType.simpleString()}, pivots long, list long")
         sizes = lists.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
         tasks = int(-(-nodes.count() * len(list(combinations(range(NEAREST), SHARED))) // ROWS))

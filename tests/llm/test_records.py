@@ -52,6 +52,11 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, *_ in odd)
 
 
+def test_two_near_vectors_are_linked(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0], "a"), (2, [1.0, 0.04], "a")], "vec_id long, embedding array<double>, label string")
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in vectordup.near_vectors(table).collect()) == [(1, 1, 1), (2, 1, 1)]
+
+
 def test_neighbours_equal_brute_force(spark):
     rows, _, table = vectors(spark)
     got = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0")).toPandas()

@@ -13,8 +13,8 @@ from gamepulse.llm.vectors import matrix, usable
 
 #: Neighbours of a node in the graph, and as many of those that have it as a neighbour.
 DEGREE = 24
-#: Rounds of joining neighbours of neighbours. More rounds mend the graph, not the search, which is good from 2 on.
-ROUNDS = 3
+#: Neighbours of neighbours are joined until a round changes no more than this share of the links.
+SETTLED = 0.01
 #: Nodes that one task compares at a time.
 BLOCK = 1024
 #: The search keeps so many nearest nodes for a query, and follows so many of them in a step.
@@ -37,9 +37,9 @@ def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordB
 
 
 def _top(links: DataFrame) -> DataFrame:
-    """The DEGREE nearest others of each node, each once."""
+    """The DEGREE nearest others of each node, each once; `fresh` if all its rows are."""
     order = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    return (links.groupBy("node", "other").agg(F.max("score").alias("score"))
+    return (links.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= DEGREE))
 
 
@@ -108,7 +108,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """NN-descent over nodes (node, vector): the links node, other, score, DEGREE for each node.
 
     Every round joins nodes with the neighbours of their neighbours, in both directions, and keeps
-    the nearest. Vectors travel in one byte a component, and only finds that improve a node's list
+    the nearest, until the links have settled; larger tables take more rounds. Vectors travel in one byte a component, and only finds that improve a node's list
     leave a task.
     """
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,14 +120,18 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
 
     total = nodes.count()
     blocks = -(-total // BLOCK) or 1
-    graph = _top(_start(nodes, blocks, 1).unionByName(_start(nodes, blocks, 2))).checkpoint()
+    graph = _top(_start(nodes, blocks, 1).unionByName(_start(nodes, blocks, 2)).withColumn("fresh", F.lit(True))).checkpoint()
     codes = nodes.select("node", "vector").mapInArrow(shorten, "node long, code binary").checkpoint()
-    for turn in range(ROUNDS):
+    turn, changed, links = 0, 1, 1
+    while changed > SETTLED * links:
         floors = graph.groupBy("node").agg(F.when(F.count("*") == DEGREE, F.min("score")).alias("floor"))
         known = codes.join(floors, "node", "left").withColumn("floor", F.coalesce("floor", F.lit(-2.0)).cast("float"))
         met = (_both_ways(graph, turn).join(known, "node")
                .groupBy(F.pmod(F.xxhash64("centre"), F.lit(blocks)).alias("task")).applyInArrow(_meet, "node long, other long, score float"))
-        graph = _top(graph.select("node", "other", "score").unionByName(met)).checkpoint()
+        graph = _top(graph.select("node", "other", "score", F.lit(False).alias("fresh"))
+                     .unionByName(met.withColumn("fresh", F.lit(True)))).checkpoint()
+        turn += 1
+        changed, links = graph.agg(F.count_if("fresh"), F.count("*")).first()
     return graph.select("node", "other", "score")
 
 
@@ -156,7 +160,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     blocks = -(-nodes.count() // (4 * BLOCK)) or 1
     block = F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block")
     stored = nodes.select(block, "node", "vector")
-    links = _both_ways(graph, ROUNDS).groupBy("centre").agg(F.collect_list("node").alias("others")).checkpoint()
+    links = _both_ways(graph, -1).groupBy("centre").agg(F.collect_list("node").alias("others")).checkpoint()
     seeds = nodes.orderBy(F.xxhash64("node"), "node").limit(SEEDS).select("node")
     wanted = (queries.select("query", "node").where("node is not null")
               .unionByName(queries.select("query").crossJoin(F.broadcast(seeds))).distinct())  # SEEDS rows

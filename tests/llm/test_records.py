@@ -57,6 +57,20 @@ def test_two_near_vectors_are_linked(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in vectordup.near_vectors(table).collect()) == [(1, 1, 1), (2, 1, 1)]
 
 
+def test_the_neighbour_graph_settles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 32)  # first neighbours are poor, as in a large table
+    monkeypatch.setattr(neighbours, "DEGREE", 8)
+    x = np.random.default_rng(5).standard_normal((3000, 6))
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, vector array<double>")
+    links = neighbours.neighbour_graph(nodes).toPandas()
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    score = x @ x.T
+    np.fill_diagonal(score, -1)
+    nearest = np.argpartition(-score, 8, axis=1)[:, :8]
+    found = np.mean([len(set(g) & set(nearest[i])) / 8 for i, g in links.groupby("node").other])
+    assert found > 0.9, found
+
+
 def test_neighbours_equal_brute_force(spark):
     rows, _, table = vectors(spark)
     got = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0")).toPandas()

@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from gamepulse.llm.text import LOWER, SPACES
+from gamepulse.llm.text import LOWER, SPACES, runs
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a shingle's hash; the others number the documents of a piece while they are sorted.
@@ -32,23 +32,18 @@ def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in a row, and the len + 1 offsets between the documents."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~SPACES[data]
-    change = np.empty(len(data), bool)
-    change[0], change[1:] = inside[0], inside[1:] != inside[:-1]
-    edges = offsets[1:-1][offsets[1:-1] < len(data)]
-    start, end = change & inside, np.append(change[1:] & ~inside[1:], inside[-1])
-    start[edges] |= inside[edges]  # two documents may meet within a run of letters
-    cut = edges[edges > 0] - 1
-    end[cut] |= inside[cut]
-    first, last = np.flatnonzero(start), np.flatnonzero(end) + 1
+def run_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of each stretch data[first:last], with A-Z in lower case."""
     up, down = _powers(max(22, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
-    return mix((total[last] - total[first]) * down[first]), np.searchsorted(first, offsets)
+    return mix((total[last] - total[first]) * down[first])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, and the len + 1 offsets between the documents."""
+    first, last, bounds = runs(data, offsets, ~SPACES)
+    return run_hashes(data, first, last), bounds
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, length: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -43,6 +43,32 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
+def runs(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of the bytes that `letters` marks: first byte, end, and the len + 1 offsets between the documents.
+
+    Two documents may meet within a run of letters; each then has its own.
+    """
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    inside = letters[data]
+    change = np.empty(len(data), bool)
+    change[0], change[1:] = inside[0], inside[1:] != inside[:-1]
+    edges = offsets[1:-1][offsets[1:-1] < len(data)]
+    start, end = change & inside, np.append(change[1:] & ~inside[1:], inside[-1])
+    start[edges] |= inside[edges]
+    cut = edges[edges > 0] - 1
+    end[cut] |= inside[cut]
+    first = np.flatnonzero(start)
+    return first, np.flatnonzero(end) + 1, np.searchsorted(first, offsets)
+
+
+def take_runs(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """The stretches data[first:last] as an array of texts."""
+    bounds = np.concatenate([[0], np.cumsum(last - first)])
+    at = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], last - first)
+    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[at])).cast(pa.string())
+
+
 def segment_sum(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of the values between neighbouring offsets; 0 for an empty stretch."""
     total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])

@@ -140,8 +140,8 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
 
     `trusted` holds the keys of trusted documents. Three quarters of them, by a hash of the key,
     train the model; the perplexities of the rest, which it hasn't seen, give the quantiles, for each
-    language its own. Languages with fewer than two of these have nothing to be judged by: all their
-    documents are accepted.
+    language its own. A language with a single one of these has no spread of its own and takes that of
+    all languages. One with none has nothing to be judged by: all its documents are accepted.
     """
     spark = docs.sparkSession
     trusted = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct()
@@ -154,8 +154,10 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     scored = (model.perplexity(unseen, "_text").drop("_text").join(trusted, "_key")
               .select("_lang", "perplexity"))
     bound = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    spread = F.try_divide(F.stddev_samp(F.log("perplexity")), F.count("*") - 1)  # null for a single document
-    found = scored.groupBy("_lang").agg((bound * F.exp(ALLOWANCE * spread)).alias("threshold")).checkpoint()
+    found = scored.groupBy("_lang").agg(bound.alias("bound"), F.var_samp(F.log("perplexity")).alias("own"), F.count("*").alias("n")).checkpoint()
+    common = found.agg(F.try_divide(F.sum(F.col("own") * (F.col("n") - 1)), F.sum(F.when(F.col("own").isNotNull(), F.col("n") - 1)))).first()[0]
+    spread = F.sqrt(F.coalesce("own", F.lit(common).cast("double"))) / F.greatest(F.col("n") - 1, F.lit(1))
+    found = found.select("_lang", (F.col("bound") * F.exp(ALLOWANCE * spread)).alias("threshold")).checkpoint()
     if not model.gains.isEmpty():
         model.thresholds = found
     return model

@@ -19,6 +19,8 @@ SETTLED = 0.01
 BLOCK = 1024
 #: The search keeps so many nearest nodes for a query, and follows so many of them in a step.
 POOL, STEP = 400, 100
+#: How far a score in single precision may be off.
+ROUNDING = 1e-5
 #: Where a search may begin besides the query's own node.
 SEEDS = 32
 
@@ -206,8 +208,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     known = nodes.select(F.col("node").alias("own"))
     asked = (asked.join(known, asked["node"] == known["own"], "left").withColumn("node", F.col("own")).drop("own").checkpoint())
     found = search(neighbour_graph(nodes), nodes, asked)
+    # One node may be the query itself. Those within a rounding error of the last place are ranked exactly too.
     close = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    found = found.withColumn("place", F.row_number().over(close)).where(F.col("place") <= 4 * k + 4)  # checked exactly below
+    last = F.min(F.when(F.col("place") <= k + 1, F.col("score"))).over(Window.partitionBy("query"))
+    found = found.withColumn("place", F.row_number().over(close)).withColumn("last", last).where(F.col("score") >= F.col("last") - ROUNDING)
 
     def dot(a: str, b: str):
         both = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))

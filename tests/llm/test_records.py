@@ -83,6 +83,14 @@ def test_neighbours_equal_brute_force(spark):
         assert got[got.query_id == q].sort_values("rank").vec_id.tolist() == ids[order].tolist()
 
 
+def test_tied_neighbours_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [1.0, *(np.eye(60)[i] * 2)]) for i in range(60)] + [(100, [1.0] + [0.0] * 60)]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in (rows[j] for j in rng.permutation(61))], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id = 100")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 2, 3, 4]
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     """Some calls are deliberately broken."""
     calls = spark.createDataFrame(

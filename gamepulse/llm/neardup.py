@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     links = chosen.groupBy("cluster", "x", "y").applyInArrow(_linker(percent), "a long, b long")
     roots = components(links, "a", "b")
     rows = rows.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rows.where("root is not null").groupBy("root").agg(F.min(key).alias("component_id"))
+    # Stored first, as Spark splits a hot root only where no side of the join is an aggregate by it.
+    smallest = rows.where("root is not null").groupBy("root").agg(F.min(key).alias("component_id")).checkpoint()
     return (rows.join(smallest, "root", "left")
             .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
             .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions.columns import (free_or_paid, months_since, price_bucket, safe_ratio,
                                          strip_ws)
 from gamepulse.operators.core import Core
+from gamepulse.schemas import DETAIL_COLUMNS
 
 ALL_GAMES = "All Games"
 # Month windows and support thresholds of the curves.
@@ -201,6 +202,15 @@ def game_profile(core: Core) -> DataFrame:
     return d.join(game_lifecycle(core), "appid").select(*PROFILE_COLUMNS)
 
 
+def game_overview(core: Core) -> DataFrame:
+    """Every app's details, its numbers of months, genres and categories, and its lifetime mean and peak players."""
+    history = game_lifecycle(core).select("appid", F.col("months_tracked").alias("n_months"), "lifetime_avg_players", "lifetime_peak_players")
+    tags = core.links.groupBy("appid").agg(F.count_if(F.col("kind") == "genre").alias("n_genres"), F.count_if(F.col("kind") == "category").alias("n_categories"))
+    counts = [F.coalesce(n, F.lit(0)).alias(n) for n in ("n_months", "n_genres", "n_categories")]
+    return (core.details.join(history, "appid", "left").join(tags, "appid", "left")
+            .select(*DETAIL_COLUMNS, *counts, "lifetime_avg_players", "lifetime_peak_players"))
+
+
 def genre_profile(core: Core) -> DataFrame:
     """Each profile once per genre of its app."""
     g = core.tags("genre").select("appid", F.col("tag_id").alias("genre_id"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gamepulse.operators import extract as X
 from gamepulse.operators.core import load_player_metrics
 from gamepulse.plans import collect, load, publish, refresh
-from gamepulse.schemas import CORE_TABLES
 from gamepulse.sources.staging import STAGING, load_staging, read_table
 from gamepulse.sources.store import Workspace
 from gamepulse.streaming import jobs
@@ -27,7 +26,7 @@ def test_changes_start_from_the_current_snapshot(spark, sf001, workdir):
     first = ws.current_snapshot()
     details = publish.upsert_app_details(spark, sf001, ws=ws)
     second = ws.current_snapshot()
-    assert {t for t in CORE_TABLES if first[t] != second[t]} == {"app_combined_details"}
+    assert {t for t in first if first[t] != second[t]} == {"app_combined_details"}
     victims = [r.appid for r in players.select("appid").distinct().orderBy("appid").limit(3).collect()]
     load.delete_apps_cascade(spark, sf001, appids=victims, ws=ws)
     third = ws.current_snapshot()
@@ -40,8 +39,9 @@ def test_changes_start_from_the_current_snapshot(spark, sf001, workdir):
     # SQL clients see the latest snapshot without another call.
     assert spark.table("game_metrics").count() == core.metrics.count() == spark.table("core.player_metrics").count()
     assert sorted(map(tuple, spark.table("lifecycle_chart").collect()), key=str) != old_chart
-    facts = load.read_facts(spark, third["player_metrics"], first=core.metrics.agg(F.max("month")).first()[0])
-    assert "year" in facts._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("]")[0]
+    newest = core.metrics.agg(F.max(F.year("month"))).first()[0]
+    only = load.stored_facts(spark, third, [load.year_key(newest)])
+    assert {f.split("/year=")[1].split("/")[0] for f in only.inputFiles()} == {str(newest)}
 
 
 def test_failed_load_leaves_the_ledger(spark, sf001, workdir, monkeypatch):

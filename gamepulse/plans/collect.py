@@ -20,6 +20,8 @@ the rows into core tables mark the ledger after the snapshot is published.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +30,9 @@ from gamepulse.operators import extract as X
 from gamepulse.operators import incremental as I
 from gamepulse.schemas import APP_DETAILS, APP_PLAYERS, APP_REVIEWS, TAG_DIMENSION, TAG_LINK
 from gamepulse.session import new_work_dir
-from gamepulse.sources.staging import load_staging
+from gamepulse.sources.files import listed_ids, write_catalog_csv
+from gamepulse.sources.staging import load_staging, table_path
 from gamepulse.sources.store import Workspace
-from gamepulse.sources.files import write_catalog_csv
 
 DEFAULT_RUN = "2027-01"
 DEFAULT_KIND = "details"
@@ -203,6 +205,31 @@ def tag_links_from_payloads(spark: SparkSession, root: str, run_month: str = DEF
     return X.build_tag_links(tags).select(*[f.name for f in TAG_LINK.fields])
 
 
+# ---------------------------------------------------------------- id lists
+
+def collect_listed(ws: Workspace, staging, listed: DataFrame, run_month: str) -> DataFrame:
+    """Take in a run's answers for the listed apps alone; return kind and appid of what is still to be fetched.
+
+    Rows, rejects and outcomes are written as for a whole run, and the ledger is marked last.
+    """
+    pending = []
+    for kind in KINDS:
+        parsed = run_answers(staging.payloads.join(listed, "appid", "left_semi"), run_month, kind).persist()
+        write_answers(ws, staging, parsed, run_month, kind)
+        parsed.unpersist()
+        mark_written(ws, staging.fetch_ledger, run_month, kind)
+        left = I.pending_ids(listed, ws.ledger(staging.fetch_ledger), run_month, kind)
+        pending.append(left.select(F.lit(kind).alias("kind"), "appid"))
+    return reduce(DataFrame.unionByName, pending)
+
+
+def collect_listed_apps(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN, ws: Workspace | None = None) -> DataFrame:
+    """Collect just the apps that the collectors' CSV files name; what each collector still has to fetch of them."""
+    ws = ws or workspace(spark, "collect_listed_apps")
+    listed = listed_ids(spark.read.parquet(table_path(root, "collector_csv")))
+    return collect_listed(ws, load_staging(spark, root, ("payloads", "payloads_rest")), listed, run_month)
+
+
 # ---------------------------------------------------------------- resume
 
 def resume_collection_run(spark: SparkSession, root: str, run_month: str = DEFAULT_RUN,

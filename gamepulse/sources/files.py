@@ -1,72 +1,48 @@
-"""Flat-file sources and sinks: the collectors' CSV files and id lists.
-
-CSV files follow the collectors' dialect: a header row, doubled quotes
-inside quoted fields, embedded newlines, ``True``/``False`` booleans and
-UTF-8. Reading uses ``multiLine`` with ``escape='"'``; such files are not
-split, so a row's position in its file is its stored order.
-"""
+"""Flat-file sources and sinks: id lists in, the catalog's id list and clustered tables out."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gamepulse.schemas import STAGING
+from gamepulse.functions.csvtext import records
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
-               "encoding": "UTF-8"}
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "emptyValue": "",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "encoding": "UTF-8"}
 
 
-def read_staging_csv(spark: SparkSession, table: str, path: str, with_order: bool = False) -> DataFrame:
-    """Typed read of one staging table's CSV file(s).
+def listed_ids(files: DataFrame, content: str = "content", column: str = "appid") -> DataFrame:
+    """The distinct whole numbers in one column of CSV files, given as one row with the text of each file.
 
-    ``with_order`` adds ``_seq`` = (file name, position in the file).
-    Booleans are read from 'True'/'False' text.
+    The column is found by its name in the file's header; files without it add nothing. White space
+    around a number and a sign are allowed, and any other value skips its record alone.
     """
-    schema = STAGING[table]
-    text_schema = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BooleanType)
-                                              else f.dataType) for f in schema.fields])
-    df = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
-    for f in schema.fields:
-        if isinstance(f.dataType, T.BooleanType):
-            df = df.withColumn(f.name, F.lower(F.col(f.name)).try_cast("boolean"))
-    if with_order:
-        df = df.withColumn("_seq", F.struct(F.col("_metadata.file_name").alias("file"),
-                                            F.monotonically_increasing_id().alias("row")))
-    return df
-
-
-def read_id_column(spark: SparkSession, path: str, column: str = "appid", distinct: bool = False,
-                   missing_ok: bool = False) -> DataFrame:
-    """Integer ids of one CSV column; rows whose value is not an integer are skipped.
-
-    ``distinct`` keeps each id once (the known-tag form); ``missing_ok``
-    returns no rows when the file does not exist.
-    """
-    from pyspark.errors import AnalysisException
-    try:
-        raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    except AnalysisException:
-        if missing_ok:
-            return spark.createDataFrame([], T.StructType([T.StructField(column, T.LongType())]))
-        raise
-    ids = raw.select(F.trim(F.col(column)).try_cast("bigint").alias(column)).filter(F.col(column).isNotNull())
-    return ids.distinct() if distinct else ids
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"]:
+                header, *rows = records(text.as_py() or "") or [[]]
+                if column in header:
+                    place = header.index(column)
+                    yield pa.RecordBatch.from_arrays([pa.array([r[place] for r in rows if place < len(r)], pa.string())], names=["id"])
 
+    number = F.regexp_extract("id", r"(?U)^\s*([+-]?[0-9]+)\s*$", 1).try_cast("bigint")
+    return files.select(F.col(content).alias("text")).mapInArrow(values, "id string").select(number.alias(column)).where(F.col(column).isNotNull()).distinct()
 
-def _csv_ready(df: DataFrame) -> DataFrame:
-    """Booleans as 'True'/'False', the collectors' spelling."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.BooleanType):
-            cols.append(F.when(F.col(f.name), "True").when(~F.col(f.name), "False").alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+
+def read_id_column(spark: SparkSession, path: str, column: str = "appid", missing_ok: bool = False) -> DataFrame:
+    """The distinct ids in the CSV files at a path (see :func:`listed_ids`); no rows if there are none and `missing_ok`."""
+    try:
+        files = spark.read.text(path, wholetext=True)
+    except AnalysisException:
+        if not missing_ok:
+            raise
+        files = spark.createDataFrame([], "value string")
+    return listed_ids(files, "value", column)
 
 
 def write_catalog_csv(ids: DataFrame, path: str) -> None:
@@ -80,18 +56,6 @@ def write_catalog_csv(ids: DataFrame, path: str) -> None:
      .options(**CSV_WRITE_OPTIONS).csv(path))
 
 
-def append_csv(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Append rows in a fixed column order; every part file has its own header."""
-    _csv_ready(df.select(*columns)).write.mode("append").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
-def write_run_snapshot(df: DataFrame, path: str, run_month: str) -> None:
-    """Keep each run's collection separate: replace only ``run_month=<run>`` below ``path``."""
-    (_csv_ready(df).withColumn("run_month", F.lit(run_month)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_month")
-     .options(**CSV_WRITE_OPTIONS).csv(path))
-
-
 def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``keys``.
 

@@ -110,6 +110,11 @@ class Workspace:
             folders = [entry.folder] if entry.replaces else [*folders, entry.folder]
         return folders
 
+    def newest_run(self, name: str) -> str | None:
+        """The last run, in the order of their names, for which an output was written."""
+        log = read_if_exists(self.spark, self.path("staging", "log"), LOG)
+        return log.where(F.col("name") == name).agg(F.max("run_month")).first()[0]
+
     def read_run(self, name: str, schema: T.StructType, run_month: str) -> DataFrame:
         """The valid rows of a run's output; none if it was never written."""
         folders = self.run_folders(name, run_month)

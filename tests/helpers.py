@@ -36,3 +36,26 @@ def rows_equal(left, right):
         if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
             return False, f"{x} != {y}"
     return True, ""
+
+
+def made_up_core(spark, apps, seed):
+    """A core model of made-up games: five to nine months each, with nulls, shared names and repeated genre descriptions."""
+    import datetime as dt
+    import random
+
+    from gamepulse.operators.core import Core
+    from gamepulse.schemas import APP_COMBINED_DETAILS, PLAYER_METRICS, TAG_DIMENSION, TAG_LINK
+
+    rng = random.Random(seed)
+
+    def maybe(value, share=0.15):
+        return None if rng.random() < share else value
+
+    details = [(a, maybe(f"game {a % 7}"), maybe(rng.random() < 0.4), None, maybe(dt.date(2020, 1, 1) + dt.timedelta(rng.randint(0, 150))),
+                maybe(Decimal(rng.choice([0, 5, 10, 25, 30, 59, 60]))), maybe(rng.randint(0, 99)), maybe(rng.randint(0, 9)), maybe(rng.randint(0, 50)),
+                maybe(rng.randint(0, 50)), maybe(rng.choice([0, 50, 100])), "one;two", None) for a in apps]
+    metrics = [(a, dt.date(2020 + (m + 5) // 12, (m + 5) % 12 + 1, 1), maybe(rng.randint(0, 4000) / 4), None, maybe(1.5), maybe(rng.randint(0, 9000)))
+               for a in apps for m in rng.sample(range(14), rng.randint(5, 9))]
+    dims = [("genre", 1, "Action"), ("genre", 2, "Action"), ("genre", 3, "Puzzle"), ("category", 1, "Solo")]
+    links = [(kind, a, i) for a in apps for kind, i, _ in dims if rng.random() < 0.7]
+    return Core(*(spark.createDataFrame(rows, schema) for rows, schema in ((details, APP_COMBINED_DETAILS), (metrics, PLAYER_METRICS), (dims, TAG_DIMENSION), (links, TAG_LINK))))

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.operators import analytics as A
+from gamepulse.operators import backtest as B
+from gamepulse.operators import peers as P
 from gamepulse.operators import stats as S
 from gamepulse.operators import trends as R
 from gamepulse.operators.core import Core, core_from_staging
+from gamepulse.session import new_work_dir
 from gamepulse.sources.staging import load_staging
 
 
@@ -77,6 +80,8 @@ game_survival_curve = _report(R.game_survival_curve)
 lifecycle_recovery = _report(R.lifecycle_recovery)
 studio_lifecycle_curve = _report(R.studio_lifecycle_curve)
 category_retention_index = _report(R.category_retention_index)
+game_peer_rank = _report(P.game_peer_rank)
+retention_drivers = _report(P.retention_drivers)
 
 
 def core_app_details(spark: SparkSession, root: str) -> DataFrame:
@@ -97,3 +102,10 @@ def core_tag_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def core_tag_links(spark: SparkSession, root: str) -> DataFrame:
     """Distinct app-tag links that satisfy both foreign keys."""
     return core(spark, root).links
+
+
+def forecast_backtest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The error of past forecasts by price tier and horizon; every forecast is kept in a new folder."""
+    folder = folder or new_work_dir(spark, "forecast_backtest")
+    B.past_forecasts(core(spark, root)).write.parquet(folder)
+    return B.forecast_errors(spark.read.parquet(folder))

@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 
 #: One-bit codes of a row and of an anchor. Each describes what those before it leave over.
 ROW_CODES, ANCHOR_CODES = 4, 6
-#: Rows and anchors that meet in a task, and pairs that it estimates at a time.
-ROWS, ANCHORS, PAIRS = 16_384, 65_536, 1 << 22
+#: Rows and anchors that meet in a task, and pairs that it estimates at a time: as many as a processor's cache holds.
+ROWS, ANCHORS, PAIRS = 16_384, 65_536, 1 << 18
+#: So many times the rows asked for are scored first, to tell what others must reach.
+FIRST = 4
 #: Rounding of the estimates, as a share of the product of both lengths.
 ROUNDING = 1e-5
 
@@ -58,13 +60,19 @@ class Coded:
         first term, and by Cauchy-Schwarz the others are at most |r||w'| + |c||r'|.
         """
         wide = self.bits.shape[2] * 64
-        total = np.zeros((part.stop - part.start, len(rows.key)))
+        total = np.zeros((part.stop - part.start, len(rows.key)), np.float32)
         for i in range(self.bits.shape[1]):
             for j in range(rows.bits.shape[1]):
-                apart = np.bitwise_count(self.bits[part, i, None] ^ rows.bits[None, :, j]).sum(2, dtype=np.int32)
-                total += (1 - apart * (2 / wide)) * self.aligned[part, i, None] * rows.aligned[None, :, j]
+                apart = np.zeros(total.shape, np.float32)
+                for word in range(self.bits.shape[2]):
+                    apart += np.bitwise_count(self.bits[part, i, word, None] ^ rows.bits[None, :, j, word])
+                apart *= -2 / wide
+                apart += 1
+                apart *= self.aligned[part, i, None].astype(np.float32)
+                apart *= rows.aligned[:, j].astype(np.float32)
+                total += apart
         own, rest = self.length[part, None], self.rest[part, None]
-        return total, rest * rows.length + (own + rest) * rows.rest + ROUNDING * own * rows.length
+        return total, (rest * rows.length + (own + rest) * rows.rest + ROUNDING * own * rows.length).astype(np.float32)
 
     def scores(self, rows: Coded, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """Exact inner products of the pairs i, j."""
@@ -72,32 +80,41 @@ class Coded:
         parts = [np.einsum("ij,ij->i", self.vectors[i[a:a + step]], rows.vectors[j[a:a + step]]) for a in range(0, len(i), step)]
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
+    def needed(self, part: slice, rows: Coded, estimate: np.ndarray, slack: np.ndarray, allowed: np.ndarray,
+               low: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
+        """Which pairs may be among the k best allowed ones with low <= score <= high of their anchor.
 
-def _best(own: Coded, rows: Coded, part: slice, estimate: np.ndarray, slack: np.ndarray, allowed: np.ndarray,
-          low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best allowed rows with low <= score <= high for each anchor of the part: anchor, row, score."""
-    able = allowed & (estimate + slack >= low[:, None]) & (estimate - slack <= high[:, None])
-    # The rows that look best are scored first; where k of them count, others must be able to reach the last.
-    likely = np.where(able & (estimate <= high[:, None]), estimate, -np.inf)
-    few = min(k, likely.shape[1])
-    at = np.argpartition(-likely, few - 1, axis=1)[:, :few]
-    i, place = np.nonzero(np.isfinite(np.take_along_axis(likely, at, 1)))
-    score = own.scores(rows, i + part.start, at[i, place])
-    good = (score >= low[i]) & (score <= high[i])
-    enough = np.bincount(i[good], minlength=len(low)) >= k
-    last = np.full(len(low), np.inf)
-    np.minimum.at(last, i[good], score[good])
-    i, j = np.nonzero(able & (estimate + slack >= np.where(enough, last, low)[:, None]))
-    score = own.scores(rows, i + part.start, j)
-    good = (score >= low[i]) & (score <= high[i])
+        The rows that look best are scored first. Where k of them count, others must be able to reach the last.
+        """
+        above, below = estimate + slack, estimate - slack
+        able = allowed & (above >= low[:, None]) & (below <= high[:, None])
+        likely = np.where(able & (estimate <= high[:, None]), estimate, -np.inf)
+        few = min(FIRST * k, likely.shape[1])
+        at = np.argpartition(-likely, few - 1, axis=1)[:, :few]
+        score = np.einsum("ic,ijc->ij", self.vectors[part], rows.vectors[at]).astype(np.float64)
+        score[~np.isfinite(np.take_along_axis(likely, at, 1)) | (score < low[:, None]) | (score > high[:, None])] = -np.inf
+        if few >= k:
+            able &= above >= np.partition(score, few - k, axis=1)[:, few - k, None]
+        return able
+
+
+def _top(rows: Coded, i: np.ndarray, j: np.ndarray, score: np.ndarray, good: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each anchor the k best good pairs."""
     i, j, score = i[good], j[good], score[good]
     order = np.lexsort((rows.key[j], -score, i))
     order = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < k]
-    return i[order] + part.start, j[order], score[order]
+    return i[order], j[order], score[order]
 
 
 def _search(kind: str, k: int, least: int = 0, most: int = 0):
     """A function of anchors and rows: the positives of each anchor, or the negatives of each positive."""
+    def bands(positives: list[list]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Of each anchor's first positive, second and so on: id, score, and the band of its negatives."""
+        for place in range(max(map(len, positives))):
+            has = np.array([len(p) > place for p in positives])
+            key, score = (np.array([p[place][c] if len(p) > place else 0 for p in positives], np.int64) for c in ("id", "score"))
+            yield key, score, np.where(has, -(-score * least // 100), np.inf), np.where(has, score * most // 100, -np.inf)
+
     def compare(anchors: pa.Table, table: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64),) * 5]
         if len(anchors) and len(table):
@@ -105,20 +122,19 @@ def _search(kind: str, k: int, least: int = 0, most: int = 0):
             step = max(1, PAIRS // len(rows.key))
             for first in range(0, len(own.key), step):
                 part = slice(first, min(first + step, len(own.key)))
-                estimate, slack = own.estimates(part, rows)
-                same, n = own.label[part, None] == rows.label, part.stop - part.start
+                n, same = part.stop - first, own.label[part, None] == rows.label
                 if kind == "positives":
-                    everything = np.full(n, np.inf)
-                    i, j, score = _best(own, rows, part, estimate, slack, same & (own.key[part, None] != rows.key), -everything, everything, k)
-                    found.append((own.key[i], rows.key[j], score, score, score))
-                    continue
-                positives = anchors["positives"].slice(first, n).to_pylist()
-                for place in range(max(map(len, positives))):
-                    has = np.array([len(p) > place for p in positives])
-                    key, score = (np.array([p[place][c] if len(p) > place else 0 for p in positives], np.int64) for c in ("id", "score"))
-                    low, high = np.where(has, -(-score * least // 100), np.inf), np.where(has, score * most // 100, -np.inf)
-                    i, j, negative = _best(own, rows, part, estimate, slack, ~same, low, high, k)
-                    found.append((own.key[i], rows.key[j], negative, key[i - first], score[i - first]))
+                    allowed, every = same & (own.key[part, None] != rows.key), np.full(n, np.inf)
+                    asked = [(own.key[part], np.zeros(n, np.int64), -every, every)]
+                else:
+                    allowed, asked = ~same, list(bands(anchors["positives"].slice(first, n).to_pylist()))
+                estimate, slack = own.estimates(part, rows)
+                needed = np.logical_or.reduce([own.needed(part, rows, estimate, slack, allowed, low, high, k) for *_, low, high in asked])
+                i, j = np.nonzero(needed)
+                score = own.scores(rows, i + first, j)
+                for positive, high_score, low, high in asked:
+                    a, b, best = _top(rows, i, j, score, (score >= low[i]) & (score <= high[i]), k)
+                    found.append((own.key[part][a], rows.key[b], best, positive[a], high_score[a]))
         return pa.table(dict(zip(("anchor", "id", "score", "positive", "positive_score"), map(np.concatenate, zip(*found)))))
     return compare
 

@@ -40,7 +40,7 @@ def test_advance_ledger_is_idempotent(spark, sf001, workdir):
     still_pending = failed_only.join(base, "appid", "left_anti")
     assert set(ids(still_pending)).isdisjoint(first)
     # Each id appended once.
-    appended = spark.read.parquet(ws.path("ledger"))
+    appended = ws.ledger(base.limit(0))
     assert appended.count() == appended.select("appid").distinct().count()
 
 

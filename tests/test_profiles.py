@@ -165,3 +165,27 @@ def test_details_and_key_checks(spark):
     assert Q.duplicate_detail_keys(details.drop("_seq")).collect()[0].appid == 1
     found = {r.constraint_name: r.violations for r in Q.foreign_key_check([("a", ids, "appid", combined, "appid"), ("b", combined, "appid", combined, "appid")]).collect()}
     assert found == {"a": 3, "b": 0}
+
+
+def test_tags_and_counts(spark, workdir):
+    """Repeated and unknown ids; the first description of a tag counts."""
+    from gamepulse.operators.core import core_tag_dimensions, core_tag_links
+    from gamepulse.sources.files import write_catalog_csv
+
+    def stored(rows, column):
+        return spark.createDataFrame(rows, f"{column} long, description string").coalesce(1).withColumn("_seq", F.monotonically_increasing_id())
+
+    genres, categories = stored([(1, "Action"), (1, "action "), (2, "Puzzle")], "genre_id"), stored([(1, "Solo")], "category_id")
+    check(core_tag_dimensions(genres, categories), [("genre", 1, "Action"), ("genre", 2, "Puzzle"), ("category", 1, "Solo")])
+    apps = spark.createDataFrame([(1,), (1,), (2,)], "appid long")
+    bridge = lambda column, rows: spark.createDataFrame(rows, f"appid long, {column} long")
+    links = core_tag_links(bridge("genre_id", [(1, 1), (1, 1), (2, 9), (3, 1)]), bridge("category_id", [(2, 1)]), apps, genres, categories)
+    check(links, [("genre", 1, 1), ("category", 2, 1)])
+    players = spark.createDataFrame([(1, "2020-01"), (1, "2020-02"), (5, "2020-01"), (5, "2020-01"), (None, "2020-01")], "appid long, month string")
+    check(Q.tracked_app_count(players), [(2,)])
+    check(Q.orphan_player_apps(players, apps), [(5, 2)])
+    check(Q.duplicate_player_keys(players), [(5, dt.date(2020, 1, 1), 2)])
+    names = [(30, 'say "hi", ok'), (4, "a\nb"), (5, " c ")]
+    write_catalog_csv(spark.createDataFrame(names, "appid long, name string"), f"{workdir}/list")
+    read = spark.read.options(header=True, escape='"', multiLine=True).csv(f"{workdir}/list")
+    assert sorted((int(r.appid), r.name) for r in read.collect()) == sorted(names)

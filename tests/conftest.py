@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["app_details", "app_genres", "app_categories", "genres", "categories", "app_reviews",
-          "app_players", "payloads", "fetch_ledger"]
 
 
 @pytest.fixture(scope="session")
@@ -34,13 +31,6 @@ def odd():
         if not os.path.isdir(os.path.join(DATA_DIR, "odd")) else os.path.join(DATA_DIR, "odd")
 
 
-def duck(root: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -1,6 +1,5 @@
 """Ledger, resume and restart safety of the collection jobs."""
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

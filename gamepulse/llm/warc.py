@@ -30,6 +30,8 @@ MIN_REVISIT = 100
 BLOCK = 1000
 #: Bytes after which a task begins another archive.
 ARCHIVE_BYTES = 1 << 30
+#: Bytes of archives that one task reads back, about.
+READ_BYTES = 16 << 20
 
 CAPTURE = "key string, id string, file string, offset long, length long"
 
@@ -87,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     rows = (pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(payload, F.lit("")).alias("payload"))
             .withColumn("bytes", F.octet_length("payload")).withColumn("digest", F.sha2("payload", 256)))
     copies = (rows.where(F.col("bytes") >= MIN_REVISIT).groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first <> last").select("digest", "first"))
+              .where("first <> last").select("digest", "first").checkpoint())  # stored, so that Spark can split the join at a hot digest
     rows = (rows.join(copies, "digest", "left")
             .withColumn("refers_to", F.expr("if(first <> id or (first is not null and id is null), first, null)").cast("string")).drop("first")
             .withColumn("id", F.coalesce(F.col("id").cast("string"), F.lit("null"))))
@@ -187,12 +189,14 @@ class Reader:
                     yield found, file, int(start), int(size_)
 
 
-def lookup(folder: str, files: DataFrame, wanted: DataFrame, url: str = "url", key: str | None = None) -> DataFrame:
+def lookup(folder: str, files: DataFrame, wanted: DataFrame, url: str = "url", key: str | None = None, tasks: int | None = None) -> DataFrame:
     """Find captures through the index and read their records.
 
     `wanted` has a URL and, with `key`, a page's id; without it all captures of the URL are found.
     Returns `id`, `url`, `payload` (null for a revisit), `payload_bytes`, `payload_digest`,
     `record_type` and `refers_to`. Repeated requests count once; what isn't archived is left out.
+    `tasks` is the number of tasks that read; by default Spark chooses it by the size of the
+    requests, which says little about that of the records.
     """
     held = files.sparkSession.sparkContext.broadcast([tuple(r) for r in files.select("first", "file", "offset", "length").collect()])  # a row for each index file
 
@@ -228,7 +232,9 @@ def lookup(folder: str, files: DataFrame, wanted: DataFrame, url: str = "url", k
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     places = wanted.select(F.col(url).cast("string"), (F.col(key) if key else F.lit(None)).cast("string").alias("_id")).mapInArrow(keys, "place string")
-    return (places.distinct().repartitionByRange("place").sortWithinPartitions("place")
+    places = places.distinct()
+    dealt = places.repartitionByRange(tasks, "place") if tasks else places.repartitionByRange("place")
+    return (dealt.sortWithinPartitions("place")
             .mapInArrow(read, "id string, url string, payload string, payload_bytes long, payload_digest string, record_type string, refers_to string"))
 
 
@@ -236,6 +242,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages below spark.checkpoint.dir, index them, and read every record back through the index."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
     folder = f"{(spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()).rstrip('/')}/warc-{uuid4().hex}"
-    files = write_index(write_archives(pages, folder), folder)
-    return (lookup(folder, files, pages, key="page_id")
+    captures = write_archives(pages, folder)
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    return (lookup(folder, write_index(captures, folder), pages, key="page_id", tasks=1 + size // READ_BYTES)
             .select(F.expr("try_cast(id as long)").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")))

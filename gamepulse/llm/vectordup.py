@@ -137,9 +137,10 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         found = spark.createDataFrame([], "a long, b long, links long")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     roots = components(found, "a", "b")
+    # Both stored first, as Spark splits a join at a hot key only where its sides come straight from a shuffle.
     nodes = (nodes.select("node", "weight").join(counts, "node", "left").join(roots, "node", "left")
-             .select("node", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "node").alias("root")))
-    smallest = small.join(nodes, "node").groupBy("root").agg(F.min("key").alias("component_id"))
+             .select("node", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "node").alias("root")).checkpoint())
+    smallest = small.join(nodes, "node").groupBy("root").agg(F.min("key").alias("component_id")).checkpoint()
     return (small.join(nodes, "node", "left").join(smallest, "root", "left")
             .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "key").alias("component_id"))

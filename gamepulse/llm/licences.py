@@ -20,7 +20,8 @@ def _gnu(short: str, title: str, version: str) -> dict[str, str]:
     """Statement and notice of a GNU licence; its notice may allow later versions or not."""
     named = f"{{{title}, version {version}|{title} v{version}|{title} {version}}}"
     free = "This program is free software: you can redistribute it and/or modify it under the terms of the"
-    return {short: f"This work is licensed under the {named}.",
+    brief = f"{short.split('-')[0]}v{version}"
+    return {short: f"This work is licensed under the {named}.|Licensed under the {{{brief}}}.|Released under the {{{brief}}}.",
             f"{short}-notice": f"{free} {{{title}}} as published by the Free Software Foundation, either {{version {version}}} of the License, or (at your "
                                f"option) any later version.|{free} {named} as published by the Free Software Foundation."}
 
@@ -31,6 +32,7 @@ def _creative_commons() -> dict[str, str]:
              "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
     versions = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
     return {f"CC-{short}-{version}": f"This work is licensed under a {{Creative Commons {title} {version}}} {scope} License.|Licensed under {{CC {short} {version}}}."
+                                     f"|Distributed under the terms of the {{Creative Commons {title} {version}}} {scope} License."
             for short, title in terms.items() for version, scope in versions.items()}
 
 
@@ -85,6 +87,11 @@ TEMPLATES = {
     **_creative_commons(),
     "CC0-1.0": "Licensed under {CC0 1.0}.",
 }
+#: Identifiers of the SPDX list that a line "SPDX-License-Identifier: ..." may give.
+IDENTIFIERS = sorted({name.removesuffix("-notice") for name in TEMPLATES} - {"BSD"})
+TEMPLATES |= {f"{name}-identifier": f"{{SPDX-License-Identifier: {name}}}" for name in IDENTIFIERS}
+#: Words that turn a statement into its opposite; "t" is what remains of "isn't".
+DENIALS = "not never t"
 #: Share of a template's words that an occurrence must cover.
 COVERAGE = 0.8
 #: An occurrence may be longer than its template by this factor.
@@ -202,11 +209,13 @@ def scan_licences(docs: DataFrame, text: str = "text", templates: dict[str, str]
 
     Words are runs of letters and digits, without case. The array is in the order of the text;
     where templates share a place, the one that covers more words comes first and the others
-    within it are left out. It is empty for texts without notices and for null texts. An input
+    within it are left out. A statement with a denial that its template lacks, such as "not released
+    under the MIT License", is no notice. It is empty for texts without notices and for null texts. An input
     column named `licences` is replaced. Templates are written as TEMPLATES are.
     """
     known = [(name, words, named) for name, notice in (TEMPLATES if templates is None else templates).items()
              for words, named in spellings(notice) if len(words)]
+    denials, _ = word_hashes(np.frombuffer(DENIALS.encode(), np.uint8), np.array([0, len(DENIALS)]))
     docs = docs.drop("licences")
     kind = pa.list_(pa.struct([("licence", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())]))
 
@@ -221,8 +230,9 @@ def scan_licences(docs: DataFrame, text: str = "text", templates: dict[str, str]
                         a, b = named[0]
                         holders = np.unique(np.searchsorted(bounds, places(words, template[a:b]), "right") - 1).tolist()
                     for i in holders:
-                        found[i] += [(-n, -n / len(template), a, b, name)
-                                     for a, b, n in occurrences(words[bounds[i]:bounds[i + 1]], template, coverage, named)]
+                        own = words[bounds[i]:bounds[i + 1]]
+                        found[i] += [(-n, -n / len(template), a, b, name) for a, b, n in occurrences(own, template, coverage, named)
+                                     if np.isin(own[max(a - 1, 0):b], denials).sum() <= np.isin(template, denials).sum()]
                 out = []
                 for matches in found:
                     kept: list[dict] = []

@@ -26,7 +26,7 @@ from gamepulse.operators.core import Core, core_from_staging
 from gamepulse.schemas import (APP_COMBINED_DETAILS, CORE_TABLES, PLAYER_METRICS,
                                PRIMARY_KEYS, TAG_DIMENSION, TAG_KINDS, TAG_LINK)
 from gamepulse.session import new_work_dir
-from gamepulse.sources.files import write_clustered
+from gamepulse.sources.files import lookup_options, write_clustered
 from gamepulse.sources.staging import STAGING, load_staging, table_path
 from gamepulse.sources.store import Snapshot, SnapshotConflict, Workspace
 
@@ -45,11 +45,11 @@ def write_facts(metrics: DataFrame, path: str) -> None:
     """Facts partitioned by year of month, range-clustered and sorted by appid inside.
 
     A range of months prunes year folders; one appid touches one narrow
-    file per year, found through Parquet min/max statistics.
+    file per year, found through Parquet min/max statistics and Bloom filters.
     """
     (metrics.withColumn("year", F.year("month")).repartitionByRange("year", "appid")
      .sortWithinPartitions("year", "appid", "month")
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+     .write.mode("overwrite").options(**lookup_options("appid")).partitionBy("year").parquet(path))
 
 
 def read_facts(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:

@@ -56,12 +56,20 @@ def write_catalog_csv(ids: DataFrame, path: str) -> None:
      .options(**CSV_WRITE_OPTIONS).csv(path))
 
 
+def lookup_options(key: str) -> dict[str, str]:
+    """Parquet options that let a lookup by ``key`` skip row groups whose range holds the value, but whose rows don't.
+
+    Bloom filters are written where a row group has too many keys for a dictionary, each as small as its keys allow.
+    """
+    return {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``keys``.
 
     Each file covers a narrow key range and is sorted inside, so Parquet
     min/max statistics let a lookup of one key, or of a range of the
-    leading key, skip most files and row groups.
+    leading key, skip most files and row groups; Bloom filters do so for keys that don't occur.
     """
     out = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    out.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    out.sortWithinPartitions(*keys).write.mode("overwrite").options(**lookup_options(keys[0])).parquet(path)

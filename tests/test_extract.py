@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.functions.html import read_first_table
+from gamepulse.functions.html import read_first_table, table_reader
 from gamepulse.operators import extract as X
 from gamepulse.plans import collect
 from gamepulse.schemas import PAYLOADS
@@ -197,3 +197,11 @@ def test_details_ingest_matches_brute_force(spark, sf001, workdir):
     got = collect.details_ingest(spark, sf001, ws=Workspace(spark, workdir))
     got = {r.appid: tuple(r) for r in got.collect()}
     assert got == want
+
+
+def test_pages_are_read_a_few_at_a_time():
+    import pandas as pd
+    page = '<table class="common-table"><tbody><tr><td>a</td></tr></tbody></table>'  # made up for this test
+    frames = list(table_reader(at_once=4).func(iter([pd.Series([page] * 9 + [None]), pd.Series([], dtype=object)])))
+    assert [len(f) for f in frames] == [4, 4, 2]
+    assert pd.concat(frames)["status"].tolist() == ["ok"] * 9 + ["no_table"]

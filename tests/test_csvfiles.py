@@ -42,6 +42,13 @@ def test_fields_become_typed_values(spark):
     assert [tuple(r)[:6] for r in got] == [(1, "2020-05", 1.5, None, math.inf, 2100), (1, "2020-05", 2.5, -1.0, None, 7)]
 
 
+def test_files_stored_together_are_dealt_out(spark):
+    files = spark.createDataFrame([(i, "genres", f"genre_id,description\n{i},x\n") for i in range(40)], "file_seq bigint, table_name string, content string").coalesce(1)
+    rows = csvfiles.staging_rows(files, "genres")
+    assert "hashpartitioning(file_seq" in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.genre_id for r in rows.collect()) == list(range(40))
+
+
 def test_numbers_are_plain_decimals(spark):
     want = {1250.0: "1250.0", 0.1: "0.1", 12345678.25: "12345678.25", 1e7: "10000000.0", 3e20: "300000000000000000000.0",
             -2.5e-5: "-0.000025", 1e-4: "0.0001", 0.0: "0.0", math.inf: "inf", -math.inf: "-inf"}

@@ -189,3 +189,12 @@ def test_tags_and_counts(spark, workdir):
     write_catalog_csv(spark.createDataFrame(names, "appid long, name string"), f"{workdir}/list")
     read = spark.read.options(header=True, escape='"', multiLine=True).csv(f"{workdir}/list")
     assert sorted((int(r.appid), r.name) for r in read.collect()) == sorted(names)
+
+
+def test_source_coverage_groups_ids_once(spark):
+    """Repeated, null and unknown ids; no join, whose tasks would hold every source's ids side by side."""
+    catalog, details, reviews, players = (spark.createDataFrame([(i,) for i in ids], "appid long") for ids in (
+        [1, 2, 3, 4], [1, 1, 2, 9, None], [2, 8], [1, 3, 3, 9, 7, None]))
+    found = Q.source_coverage(catalog, details, reviews, players)
+    check(found, [(4, 3, 2, 4, 2, 1, 2, 2)])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

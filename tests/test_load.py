@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gamepulse.operators import core as core_tables
 from gamepulse.operators.core import Core, core_from_staging
 from gamepulse.plans import load
 from gamepulse.sources.staging import load_staging
@@ -69,3 +70,11 @@ def test_cluster_keeps_rows(spark, sf001, workdir):
     out = load.cluster_core_tables(spark, sf001, ws=Workspace(spark, workdir))
     core = core_from_staging(load_staging(spark, sf001))
     assert out.exceptAll(core.metrics).count() == 0 and core.metrics.exceptAll(out).count() == 0
+
+
+def test_tasks_follow_the_number_of_facts(spark, monkeypatch):
+    monkeypatch.setattr(core_tables, "ROWS_A_TASK", 10)
+    rows = spark.range(95).selectExpr("id AS appid", "'2020-01' AS month", "id AS load_seq", "1.0D AS avg_players", "0.0D AS gain", "0.0D AS percent_gain", "1 AS peak_players")
+    facts = core_tables.load_player_metrics(rows)
+    assert facts.rdd.getNumPartitions() == 10
+    assert facts.count() == 95

@@ -1,5 +1,7 @@
 """Publishing by several jobs, runs merged in another order, stored views and charts kept current, on made-up games."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +115,10 @@ def test_charts_follow_changes(spark, core, workdir):
     moved = {tuple(r)[:3]: tuple(r)[3:] for r in C.moved_points(first, second).collect()}
     assert moved and set(moved) == {k for k in {*old, *now} if old.get(k) != now.get(k)}
     assert all((a, n) == old.get(k, (None, None)) and (b, m) == now.get(k, (None, None)) for k, (a, b, n, m) in moved.items())
+
+
+def test_values_are_added_up_before_they_repeat_for_series(core):
+    """Grouped by app and series, a task would hold every value once for each series of its app."""
+    plan = C.curve_parts(core)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [chart#" in plan and "Aggregate [appid#" in plan
+    assert not re.search(r"Aggregate \[appid#\d+L?, chart#", plan)

@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.functions.html import read_first_table, table_reader
+from gamepulse.functions.html import page_reader, read_first_table, table_reader
 from gamepulse.operators import extract as X
 from gamepulse.plans import collect
 from gamepulse.schemas import PAYLOADS
@@ -205,3 +205,28 @@ def test_pages_are_read_a_few_at_a_time():
     frames = list(table_reader(at_once=4).func(iter([pd.Series([page] * 9 + [None]), pd.Series([], dtype=object)])))
     assert [len(f) for f in frames] == [4, 4, 2]
     assert pd.concat(frames)["status"].tolist() == ["ok"] * 9 + ["no_table"]
+
+
+CELLS = '<tr class="odd"><td class="a b"> 1 </td>\n<td>2,5</td></tr>'
+
+
+@pytest.mark.parametrize("page,rows", [
+    ("<tbody>" + CELLS * 3 + "</tbody>", [["1", "2,5"]] * 3),
+    ("<tbody>" + CELLS + "<tr><td>A&amp;B</td><td><b>x</b>y</td></tr>" + CELLS + "</tbody>", [["1", "2,5"], ["A&B", "xy"], ["1", "2,5"]]),
+    ("<tbody>" + CELLS + "<tr><td>open" + CELLS + "</tbody>" + CELLS, [["1", "2,5"], ["open"], ["1", "2,5"]]),
+    ("<!-- <tbody>" + CELLS + " --><tbody>" + CELLS + "</tbody>", [["1", "2,5"]]),
+    ("<script>'<tbody>" + CELLS + "'</script><tbody></tbody>", []),
+    ('<tbody title=">"><table><tbody>' + CELLS + "</tbody></table></tbody>", []),
+    ("<tbody><tr><th>h</th><td>1</td></tr><tr></tr>" + CELLS, [["1"], [], ["1", "2,5"]]),
+])
+def test_rows_of_plain_cells_read_like_all_others(page, rows):
+    assert read_first_table('<table class="common-table">' + page + "</table>") == ("ok", rows)
+
+
+def test_workers_get_few_pages_at_once(spark):
+    """An Arrow batch would hand a worker thousands of pages; otherwise it is a hundred, however many are stored together."""
+    from pyspark.util import PythonEvalType
+
+    assert page_reader().evalType == PythonEvalType.SQL_BATCHED_UDF
+    df = payloads(spark, [{"kind": "players", "appid": 7, "seq": 1, "body": PAGE}])
+    assert "ArrowEvalPython" not in X.parse_player_pages(df)._jdf.queryExecution().toString()
